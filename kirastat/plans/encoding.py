@@ -282,7 +282,11 @@ def transform_listings(spark: SparkSession, data_dir: str, corrected: bool = Fal
     that the modelling and scoring steps use exactly the same columns.
     """
     from kirastat.plans import cleaning
-    cleaned = cleaning.clean_listings(spark, data_dir)
+    return transform_cleaned(spark, data_dir, cleaning.clean_listings(spark, data_dir), corrected)
+
+
+def transform_cleaned(spark: SparkSession, data_dir: str, cleaned: DataFrame, corrected: bool = False) -> DataFrame:
+    """:func:`transform_listings` over an already cleaned table."""
     encoded, vocabularies = encode.transform_listings(cleaned, corrected)
     rows = [(family, i, label) for family, labels in vocabularies.items() for i, label in enumerate(labels)]
     vocab_df = spark.createDataFrame(rows, "family string, position int, label string")
@@ -295,7 +299,13 @@ def engineer_features(spark: SparkSession, data_dir: str, corrected: bool = Fals
 
     The statistics of the new features are written beside it.
     """
-    encoded = transform_listings(spark, data_dir, corrected)
+    from kirastat.plans import cleaning
+    return engineer_cleaned(spark, data_dir, cleaning.clean_listings(spark, data_dir), corrected)
+
+
+def engineer_cleaned(spark: SparkSession, data_dir: str, cleaned: DataFrame, corrected: bool = False) -> DataFrame:
+    """:func:`engineer_features` over an already cleaned table."""
+    encoded = transform_cleaned(spark, data_dir, cleaned, corrected)
     modelling = write_table(features.engineer(encoded, corrected), dataset_folder(spark, data_dir, "engineered"))
     write_table(features.feature_stats(modelling), dataset_folder(spark, data_dir, "feature_stats"))
     return modelling

@@ -2,7 +2,7 @@
 
 import pytest
 
-from kirastat.plans import cleaning, encoding, reports
+from kirastat.plans import cleaning, encoding, evaluation, reports, scoring, splitting
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -59,3 +59,32 @@ def test_matches_reference_sql(spark, name, folder):
     got = job(spark, path).collect()
     want = duck(path).execute(sql).fetchall()
     assert_same_rows(got, want)
+
+
+MORE_CASES = {
+    "regression_metrics": (evaluation.regression_metrics, evaluation.REGRESSION_METRICS_SQL),
+    "cv_summary": (evaluation.cv_summary, evaluation.CV_SUMMARY_SQL),
+    "model_leaderboard": (evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL),
+    "trial_history": (evaluation.trial_history, evaluation.TRIAL_HISTORY_SQL),
+    "best_trial": (evaluation.best_trial, evaluation.BEST_TRIAL_SQL),
+    "oof_metrics": (evaluation.oof_metrics, evaluation.OOF_METRICS_SQL),
+    "holdout_metrics": (evaluation.holdout_metrics, evaluation.HOLDOUT_METRICS_SQL),
+    "generalisation_check": (evaluation.generalisation_check, evaluation.GENERALISATION_CHECK_SQL),
+    "prediction_error_by_neighbourhood": (evaluation.prediction_error_by_neighbourhood,
+                                          evaluation.PREDICTION_ERROR_BY_NEIGHBOURHOOD_SQL),
+    "validate_requests": (scoring.validate_requests, scoring.VALIDATE_REQUESTS_SQL),
+    "validation_failure_summary": (scoring.validation_failure_summary, scoring.VALIDATION_FAILURE_SUMMARY_SQL),
+    "request_features": (scoring.request_features, scoring.REQUEST_FEATURES_SQL),
+    "decode_request_options": (scoring.decode_request_options, scoring.DECODE_REQUEST_OPTIONS_SQL),
+    "split_balance": (splitting.split_balance, splitting.SPLIT_BALANCE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_log_and_request_jobs_match_reference_sql(spark, name, folder):
+    job, sql = MORE_CASES[name]
+    path = data_dir(folder)
+    got = job(spark, path).collect()
+    want = duck(path).execute(sql).fetchall()
+    assert_same_rows(got, want)
