@@ -82,3 +82,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"').schema(df.schema)
     return reader.load(path)
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for one table.
+
+    File stream sources watch a folder or a glob pattern. A table stored as
+    a folder of files is watched as is; a single-file table is watched
+    through a glob that matches only that file.
+    """
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
