@@ -6,6 +6,8 @@ scan) and reshapes the single wide row into long rows with ``inline``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,11 +113,17 @@ def cardinality(df: DataFrame, cols: list[str], exact: bool = True, rsd: float =
     """Distinct non-null values per column.
 
     Exact counting shuffles distinct (column, value) pairs, pre-aggregated
-    map-side; ``exact=False`` uses a HyperLogLog++ sketch per column in one
-    aggregate with no shuffle of values.
+    map-side. ``exact=False`` builds one HyperLogLog sketch per column in a
+    single aggregate: only the sketches (kilobytes each) are shuffled, and
+    they merge across partitions whatever the table size. The sketch size
+    is chosen so its standard error is at most ``rsd``. The sketch library
+    skips empty strings, so every value is hashed with a fixed one-character
+    prefix, which keeps distinct values distinct.
     """
     if not exact:
-        wide = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
+        lg_k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+        wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), q(c)), lg_k)).alias(f"d{i}")
+                        for i, c in enumerate(cols)])
         return rows_to_long(wide, [F.struct(F.lit(c).alias("column_name"),
                                             F.col(f"d{i}").cast("double").alias("distinct_estimate"))
                                    for i, c in enumerate(cols)])
