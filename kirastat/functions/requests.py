@@ -1,14 +1,14 @@
 """Column expressions that parse and validate JSON price requests.
 
-A body is parsed once with ``try_parse_json`` into a VARIANT; the kind of
-each field (missing, JSON null, number, boolean, text) comes from
+A body is parsed once with ``try_parse_json`` into a VARIANT column; the
+kind of each field (missing, JSON null, number, boolean, text) comes from
 ``schema_of_variant`` and its value from ``try_variant_get``. Everything
 stays inside Spark SQL expressions: no Python per request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Request fields in validation order, with the kind each must have.
@@ -39,17 +39,41 @@ _NUMBER_PREFIXES = ["DECIMAL", "DOUBLE", "FLOAT"]
 SPARK_TYPES = {"number": "double", "integer": "int", "boolean": "boolean", "string": "string"}
 
 
+VARIANT = "__v"
+
+
+def raw_name(field: str) -> str:
+    return f"__raw_{field}"
+
+
+def kind_name(field: str) -> str:
+    return f"__kind_{field}"
+
+
 def parsed(body: Column) -> Column:
     """The body as a VARIANT; null when it is not valid JSON."""
     return F.try_parse_json(body)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+def with_parsed_fields(df: DataFrame, body: Column) -> DataFrame:
+    """Adds the parsed body, each field's raw VARIANT and each field's kind as columns.
+
+    Each layer is its own projection, so a body is parsed once and each field
+    extracted once; the rule expressions then only read columns. (An
+    expression used in many conditional branches would otherwise be
+    evaluated again in each.)
+    """
+    out = df.withColumn(VARIANT, parsed(body))
+    out = out.withColumns({raw_name(n): F.try_variant_get(F.col(VARIANT), f"$.{n}", "variant") for n in FIELD_NAMES})
+    return out.withColumns({kind_name(n): F.schema_of_variant(F.col(raw_name(n))) for n in FIELD_NAMES})
+
+
+def drop_parsed(df: DataFrame) -> DataFrame:
+    return df.drop(VARIANT, *[raw_name(n) for n in FIELD_NAMES], *[kind_name(n) for n in FIELD_NAMES])
 
 
-def field_kind(raw: Column) -> Column:
-    return F.schema_of_variant(raw)
+def is_object(v: Column) -> Column:
+    return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
 
 
 def _is_number(kind: Column) -> Column:
@@ -59,29 +83,28 @@ def _is_number(kind: Column) -> Column:
     return cond
 
 
-def kind_ok(raw: Column, kind_name: str) -> Column:
-    kind = field_kind(raw)
-    if kind_name == "number":
+def kind_ok(field: str, expected: str) -> Column:
+    raw, kind = F.col(raw_name(field)), F.col(kind_name(field))
+    if expected == "number":
         return _is_number(kind)
-    if kind_name == "integer":
+    if expected == "integer":
         value = F.try_variant_get(raw, "$", "double")
         return kind.isin(*_INTEGER_KINDS) | (_is_number(kind) & (value == F.floor(value)))
-    if kind_name == "boolean":
+    if expected == "boolean":
         return kind == "BOOLEAN"
     return kind == "STRING"
 
 
-def typed_value(raw: Column, kind_name: str) -> Column:
+def typed_value(field: str, expected: str) -> Column:
     """The field's value in its Spark type, null unless its kind is right."""
-    return F.when(kind_ok(raw, kind_name), F.try_variant_get(raw, "$", SPARK_TYPES[kind_name]))
+    return F.when(kind_ok(field, expected), F.try_variant_get(F.col(raw_name(field)), "$", SPARK_TYPES[expected]))
 
 
-def field_error(v: Column, name: str, kind_name: str, allowed: dict[str, Column]) -> Column:
+def field_error(name: str, expected: str, allowed: dict[str, Column]) -> Column:
     """At most one code for a field: missing, type, range or enum (in that order)."""
-    raw = F.try_variant_get(v, f"$.{name}", "variant")
-    ok = F.coalesce(kind_ok(raw, kind_name), F.lit(False))
-    err = F.when(raw.isNull(), F.lit(f"{name}:missing")).when(~ok, F.lit(f"{name}:type"))
-    value = typed_value(raw, kind_name)
+    ok = F.coalesce(kind_ok(name, expected), F.lit(False))
+    err = F.when(F.col(raw_name(name)).isNull(), F.lit(f"{name}:missing")).when(~ok, F.lit(f"{name}:type"))
+    value = typed_value(name, expected)
     if name in POSITIVE_FIELDS:
         err = err.when(value <= 0, F.lit(f"{name}:range"))
     elif name in NON_NEGATIVE_FIELDS:
@@ -91,26 +114,28 @@ def field_error(v: Column, name: str, kind_name: str, allowed: dict[str, Column]
     return err
 
 
-def validation_errors(body: Column, allowed: dict[str, Column]) -> Column:
+def validation_errors(allowed: dict[str, Column]) -> Column:
     """Every reason a request fails, in rule order; an empty array when it is valid.
 
-    ``allowed`` maps each enumerated field to an array column of the labels it
-    may take. Cross-field rules apply only when every field passed: first the
-    floor against the floor count, then the room total.
+    Reads the columns of :func:`with_parsed_fields`. ``allowed`` maps each
+    enumerated field to an array column of the labels it may take.
+    Cross-field rules apply only when every field passed: first the floor
+    against the floor count, then the room total.
     """
-    v = parsed(body)
-    field_errors = F.array_compact(F.array(*[field_error(v, n, k, allowed) for n, k in REQUEST_FIELDS]))
-    floor = F.try_variant_get(v, "$.bulundugu_kat", "double")
-    count = F.try_variant_get(v, "$.kat_sayisi", "double")
-    rooms = F.try_variant_get(v, "$.oda_sayisi", "double") + F.try_variant_get(v, "$.salon_sayisi", "double")
+    field_errors = F.array_compact(F.array(*[field_error(n, k, allowed) for n, k in REQUEST_FIELDS]))
+
+    def number(n: str) -> Column:
+        return F.try_variant_get(F.col(raw_name(n)), "$", "double")
+
+    floor, count = number("bulundugu_kat"), number("kat_sayisi")
+    rooms = number("oda_sayisi") + number("salon_sayisi")
     cross = F.when(floor > count, F.array(F.lit("floor_above_count"))) \
         .when(rooms <= 0, F.array(F.lit("no_rooms"))).otherwise(F.array().cast("array<string>"))
-    return (F.when(~is_object(v), F.array(F.lit("malformed")))
+    return (F.when(~is_object(F.col(VARIANT)), F.array(F.lit("malformed")))
             .when(F.size(field_errors) > 0, field_errors)
             .otherwise(cross))
 
 
-def request_columns(body: Column) -> dict[str, Column]:
-    """The 14 fields as typed columns (null when absent or of the wrong kind)."""
-    v = parsed(body)
-    return {n: typed_value(F.try_variant_get(v, f"$.{n}", "variant"), k) for n, k in REQUEST_FIELDS}
+def request_columns() -> dict[str, Column]:
+    """The 14 fields as typed columns (null when absent or of the wrong kind), from the parsed columns."""
+    return {n: typed_value(n, k) for n, k in REQUEST_FIELDS}
