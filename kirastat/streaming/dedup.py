@@ -17,18 +17,42 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kirastat.plans.cleaning import KEPT_LISTINGS_SQL
 from kirastat.session import dataset_folder
-from kirastat.sources.tables import LISTINGS_SCHEMA, stream_source
+from kirastat.sources.tables import LISTINGS_COLUMNS, LISTINGS_SCHEMA, stream_source
 
 STATE_SCHEMA = "kept_row_id long"
 
 # The rows the stream keeps are the rows the batch keep-first passes keep.
 STREAM_DEDUP_LISTINGS_SQL = f"SELECT * FROM ({KEPT_LISTINGS_SQL}) kept"
 
+# What the stateful passes carry: the two keys, the order and the whole row
+# packed as one JSON text. The state function is called once per key, and
+# turning one text column into pandas costs far less than 29 columns; the
+# row is unpacked in the JVM after the last pass.
+PACKED_SCHEMA = T.StructType([
+    T.StructField("ilan_no", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("payload", T.StringType()),
+])
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def pack(df: DataFrame) -> DataFrame:
+    return df.select("ilan_no", "url", "row_id",
+                     F.to_json(F.struct(*[F.col(c) for c in LISTINGS_COLUMNS]), _JSON_OPTIONS).alias("payload"))
+
+
+def unpack(df: DataFrame) -> DataFrame:
+    row = F.from_json(F.col("payload"), LISTINGS_SCHEMA, _JSON_OPTIONS)
+    return df.select(row.alias("r")).select("r.*")
+
 
 def _keep_first(order_by: str):
     def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -36,15 +60,16 @@ def _keep_first(order_by: str):
             for _ in batches:
                 pass
             return
-        best = None
+        best, best_order = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
-            row = pdf.loc[[pdf[order_by].idxmin()]]
-            if best is None or row[order_by].iloc[0] < best[order_by].iloc[0]:
-                best = row
+            i = int(pdf[order_by].to_numpy().argmin())
+            order = pdf[order_by].iat[i]
+            if best is None or order < best_order:
+                best, best_order = pdf.iloc[i:i + 1], order
         if best is not None:
-            state.update((int(best[order_by].iloc[0]),))
+            state.update((int(best_order),))
             yield best
     return keep
 
@@ -56,12 +81,15 @@ def keep_first_stream(stream: DataFrame, key: str, order_by: str = "row_id") ->
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
-def _start_pass(spark: SparkSession, source: str, key: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
-    reader = spark.readStream.schema(LISTINGS_SCHEMA)
+def _start_pass(spark: SparkSession, source: str, schema: T.StructType, key: str, output: str, checkpoint: str,
+                max_files_per_trigger: int | None, available_now: bool, first: bool) -> StreamingQuery:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    kept = keep_first_stream(reader.parquet(source), key)
+    rows = reader.parquet(source)
+    kept = keep_first_stream(pack(rows) if first else rows, key)
+    if not first:
+        kept = unpack(kept)
     writer = (kept.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -79,10 +107,11 @@ def run_dedup(spark: SparkSession, source: str, output: str, work: str,
     own checkpoint, so a stop at any point resumes without loss or repeats.
     """
     first = os.path.join(work, "first_per_id")
-    q1 = _start_pass(spark, source, "ilan_no", first, os.path.join(work, "checkpoint_id"),
-                     max_files_per_trigger, True)
+    q1 = _start_pass(spark, source, LISTINGS_SCHEMA, "ilan_no", first, os.path.join(work, "checkpoint_id"),
+                     max_files_per_trigger, True, True)
     q1.awaitTermination()
-    q2 = _start_pass(spark, first, "url", output, os.path.join(work, "checkpoint_url"), None, True)
+    q2 = _start_pass(spark, first, PACKED_SCHEMA, "url", output, os.path.join(work, "checkpoint_url"), None,
+                     True, False)
     q2.awaitTermination()
 
 
@@ -91,9 +120,10 @@ def start_continuous_dedup(spark: SparkSession, source: str, output: str, work:
     """Both passes as long-running queries (10-second triggers); the caller stops them."""
     first = os.path.join(work, "first_per_id")
     return [
-        _start_pass(spark, source, "ilan_no", first, os.path.join(work, "checkpoint_id"),
-                    max_files_per_trigger, False),
-        _start_pass(spark, first, "url", output, os.path.join(work, "checkpoint_url"), None, False),
+        _start_pass(spark, source, LISTINGS_SCHEMA, "ilan_no", first, os.path.join(work, "checkpoint_id"),
+                    max_files_per_trigger, False, True),
+        _start_pass(spark, first, PACKED_SCHEMA, "url", output, os.path.join(work, "checkpoint_url"), None,
+                    False, False),
     ]
 
 
