@@ -109,7 +109,8 @@ def cleaning_audit(df: DataFrame, keys: list[str], order_by: str,
     """
     check_columns(df, [c for cols in drops.values() for c in cols])
     pass_names = pass_names or keys
-    stages = [df]
+    # Counting survivors needs only the keys and the order, never whole rows.
+    stages = [df.select(*[q(c) for c in dict.fromkeys([*keys, order_by])])]
     for key in keys:
         stages.append(keep_first(stages[-1], key, order_by))
     survivors = [s.select(F.count(F.lit(1))).scalar() for s in stages[1:]]
