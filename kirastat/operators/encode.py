@@ -40,6 +40,22 @@ def map_categories(df: DataFrame, col: str, mapping: dict[str, str], out: str |
     return df.withColumn(out or col, F.try_element_at(encoders.literal_map(mapping), q(col)))
 
 
+def encode_building_age(df: DataFrame, col: str = "bina_yasi", out: str | None = None) -> DataFrame:
+    """Building-age label to ordinal code 0-6; unknown labels give null."""
+    return df.withColumn(out or col, encoders.age_code(q(col)))
+
+
+def encode_floor_count(df: DataFrame, col: str = "kat_sayisi", out: str | None = None) -> DataFrame:
+    """Storeys of the building to ordinal code 0-6; unknown values give null."""
+    return df.withColumn(out or col, encoders.floor_count_code(q(col)))
+
+
+def encode_floor(df: DataFrame, col: str = "bulundugu_kat", out: str | None = None,
+                 corrected: bool = False) -> DataFrame:
+    """The flat's floor, by name or number, to position code 0-9; unknown values give null."""
+    return df.withColumn(out or col, encoders.floor_code(q(col), corrected))
+
+
 def unmapped_values(df: DataFrame, encoders_by_column: dict = ENCODERS) -> DataFrame:
     """Per column, each non-null raw value its encoder turns into null, with row counts."""
     cols = [c for c in encoders_by_column if c in df.columns]

@@ -66,16 +66,36 @@ def age_flag_columns(age: Column) -> dict[str, Column]:
     return {"is_new": flag(age == 0), "is_old": flag(age >= 4)}
 
 
+def ratio_features(df: DataFrame, area: str = "net_m2", rooms: str = "toplam_oda",
+                   baths: str = "banyo_sayisi") -> DataFrame:
+    """Adds m2_per_room, room_density and bath_per_room, null where a denominator is 0 or null."""
+    return df.withColumns(ratio_columns(q(area), q(rooms), q(baths)))
+
+
+def floor_ratio(df: DataFrame, floor: str = "bulundugu_kat", count: str = "kat_sayisi",
+                corrected: bool = False, out: str = "floor_ratio") -> DataFrame:
+    """Adds the floor code over the floor-count code (see :func:`floor_ratio_column`)."""
+    return df.withColumn(out, floor_ratio_column(q(floor), q(count), corrected))
+
+
+def floor_flags(df: DataFrame, floor: str = "bulundugu_kat", count: str = "kat_sayisi",
+                corrected: bool = False) -> DataFrame:
+    """Adds is_top_floor and is_ground_floor; missing codes give 0."""
+    return df.withColumns(floor_flag_columns(q(floor), q(count), corrected))
+
+
+def age_flags(df: DataFrame, age: str = "bina_yasi") -> DataFrame:
+    """Adds is_new (code 0) and is_old (code 4 and above); a missing code gives 0."""
+    return df.withColumns(age_flag_columns(q(age)))
+
+
 def engineer(transformed: DataFrame, corrected: bool = False) -> DataFrame:
     """Encoded listings to the modelling table: log target plus eight derived features."""
-    df = log_target(transformed)
-    floor, count = q("bulundugu_kat"), q("kat_sayisi")
-    return df.withColumns({
-        **ratio_columns(q("net_m2"), q("toplam_oda"), q("banyo_sayisi")),
-        "floor_ratio": floor_ratio_column(floor, count, corrected),
-        **floor_flag_columns(floor, count, corrected),
-        **age_flag_columns(q("bina_yasi")),
-    })
+    return (log_target(transformed)
+            .transform(ratio_features)
+            .transform(floor_ratio, corrected=corrected)
+            .transform(floor_flags, corrected=corrected)
+            .transform(age_flags))
 
 
 def feature_stats(df: DataFrame, cols: list[str] = ENGINEERED) -> DataFrame:

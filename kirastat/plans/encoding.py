@@ -172,19 +172,19 @@ def group_heating(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_building_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building-age label to ordinal code 0-6."""
     df = _listings(spark, data_dir).select("row_id", "bina_yasi")
-    return df.withColumn("age_code", encoders.age_code(F.col("bina_yasi")))
+    return encode.encode_building_age(df, "bina_yasi", out="age_code")
 
 
 def encode_floor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storey count of the building to ordinal code 0-6."""
     df = _listings(spark, data_dir).select("row_id", "kat_sayisi")
-    return df.withColumn("count_code", encoders.floor_count_code(F.col("kat_sayisi")))
+    return encode.encode_floor_count(df, "kat_sayisi", out="count_code")
 
 
 def encode_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat's floor to ordinal position code 0-9."""
     df = _listings(spark, data_dir).select("row_id", "bulundugu_kat")
-    return df.withColumn("floor_code", encoders.floor_code(F.col("bulundugu_kat")))
+    return encode.encode_floor(df, "bulundugu_kat", out="floor_code")
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,29 +222,26 @@ def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area per room, rooms per area and bathrooms per room; null where undefined."""
-    df = _coded(spark, data_dir)
-    return df.select("row_id", *[v.alias(k) for k, v in features.ratio_columns(
-        F.col("net_m2"), F.col("total_rooms"), F.col("banyo_sayisi")).items()])
+    df = features.ratio_features(_coded(spark, data_dir), "net_m2", "total_rooms", "banyo_sayisi")
+    return df.select("row_id", "m2_per_room", "room_density", "bath_per_room")
 
 
 def floor_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor code over floor-count code, as the original features compute it."""
-    df = _coded(spark, data_dir)
-    return df.select("row_id", "floor_code", "count_code",
-                     features.floor_ratio_column(F.col("floor_code"), F.col("count_code")).alias("floor_ratio"))
+    df = features.floor_ratio(_coded(spark, data_dir), "floor_code", "count_code")
+    return df.select("row_id", "floor_code", "count_code", "floor_ratio")
 
 
 def floor_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-floor and ground-floor flags from the floor codes."""
-    df = _coded(spark, data_dir)
-    return df.select("row_id", *[v.alias(k) for k, v in features.floor_flag_columns(
-        F.col("floor_code"), F.col("count_code")).items()])
+    df = features.floor_flags(_coded(spark, data_dir), "floor_code", "count_code")
+    return df.select("row_id", "is_top_floor", "is_ground_floor")
 
 
 def age_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-building and old-building flags from the age code."""
-    df = _coded(spark, data_dir)
-    return df.select("row_id", *[v.alias(k) for k, v in features.age_flag_columns(F.col("age_code")).items()])
+    df = features.age_flags(_coded(spark, data_dir), "age_code")
+    return df.select("row_id", "is_new", "is_old")
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def oof_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned preset refitted on all training rows with its feature order.
     """
     data = modelling_data(spark, data_dir)
-    preds = models.fold_predictions(data.assembled, {"tuned": models.tuned()}, FOLDS, parallelism=PARALLELISM)
+    preds = models.oof_predict(data.assembled, models.tuned(), FOLDS, parallelism=PARALLELISM)
     oof = write_table(preds.select("row_id", "fold", F.col(models.LABEL).alias("y_true"),
                                    F.col("prediction").alias("y_pred_oof")),
                       dataset_folder(spark, data_dir, "oof"))
