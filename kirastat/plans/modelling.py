@@ -8,6 +8,7 @@ scoring) load what earlier jobs saved.
 
 from __future__ import annotations
 
+import os
 import time
 from dataclasses import dataclass
 from functools import reduce
@@ -106,8 +107,21 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 75) -
     """
     data = modelling_data(spark, data_dir)
     trials = models.draw_trials(n_trials, SEED)
-    estimators = {str(t["trial"]): models.trial_estimator(t) for t in trials}
-    metrics = _cv_table(data, estimators)
+    folder = dataset_folder(spark, data_dir, "tuning_folds", _fingerprint(data.assembled))
+
+    def run_trial(t: dict):
+        def run():
+            path = os.path.join(folder, f"trial={t['trial']}")
+            if not _exists(spark, os.path.join(path, "_SUCCESS")):
+                m = models.cross_validate(data.assembled, {str(t["trial"]): models.trial_estimator(t)}, FOLDS,
+                                          parallelism=1)
+                m.write.mode("overwrite").parquet(path)
+        return run
+
+    # Trials run PARALLELISM at a time; each is written as soon as its five
+    # folds are scored, so a rerun after a stop scores only what is missing.
+    models.run_parallel([run_trial(t) for t in trials], PARALLELISM)
+    metrics = spark.read.parquet(folder).filter(F.col("trial").isin([t["trial"] for t in trials]))
     per_trial = metrics.groupBy("model").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"))
     params = spark.createDataFrame(
         [(t["trial"], t["iterations"], t["learning_rate"], t["depth"], t["subsample"], t["colsample"],
@@ -123,6 +137,13 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 75) -
     return out.orderBy("trial")
 
 
+def _fingerprint(assembled: DataFrame) -> str:
+    """A short tag of the training rows, labels and folds; a changed table gets new tuning folders."""
+    h = F.xxhash64("row_id", models.LABEL, "fold").cast("decimal(38,0)")
+    row = assembled.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return f"n{row['n']}-h{int(row['h'] or 0) % (1 << 64):016x}"
+
+
 def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return dataset_folder(spark, data_dir, "models", name)
 
