@@ -1,4 +1,4 @@
-"""Each listing job against its reference SQL, on regular and odd test data."""
+"""Each job against a DuckDB statement of its result, on regular and odd test data."""
 
 import pytest
 
@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_listing_jobs_match_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     got = job(spark, path).collect()
@@ -82,7 +82,7 @@ MORE_CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(MORE_CASES))
-def test_log_and_request_jobs_match_reference_sql(spark, name, folder):
+def test_log_and_request_jobs_match_sql(spark, name, folder):
     job, sql = MORE_CASES[name]
     path = data_dir(folder)
     got = job(spark, path).collect()
