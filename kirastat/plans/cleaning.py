@@ -83,6 +83,50 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cleaned(raw), dataset_folder(spark, data_dir, "cleaned"))
 
 
+def cleaning_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scrape month: rows read, removed by the listing-id pass, removed by the URL pass, kept.
+
+    Shows whether re-scrapes and relistings grow over time. Every row counts
+    in the month of its own scrape time. The passes run on the key columns
+    only; the three stages are tagged, unioned and counted in one aggregate,
+    and the shared first pass is one shuffle that the plan reuses.
+    """
+    raw = listings(spark, data_dir).select("row_id", "ilan_no", "url", "tarih")
+    by_id = quality.keep_first(raw, DEDUP_KEYS[0], ORDER)
+    kept = quality.keep_first(by_id, DEDUP_KEYS[1], ORDER)
+    month = F.date_format("tarih", "yyyy-MM").alias("month")
+    tagged = (raw.select(month, F.lit(0).alias("stage"))
+              .unionByName(by_id.select(month, F.lit(1).alias("stage")))
+              .unionByName(kept.select(month, F.lit(2).alias("stage"))))
+    counts = tagged.groupBy("month").agg(*[F.count_if(F.col("stage") == i).cast("long").alias(n)
+                                           for i, n in enumerate(["rows_in", "after_id", "rows_out"])])
+    return (counts.select("month", "rows_in",
+                          (F.col("rows_in") - F.col("after_id")).alias("removed_by_id"),
+                          (F.col("after_id") - F.col("rows_out")).alias("removed_by_url"),
+                          "rows_out", (F.col("rows_out") * 100.0 / F.col("rows_in")).alias("kept_pct"))
+            .orderBy("month"))
+
+
+CLEANING_DRIFT_SQL = """
+WITH raw AS (SELECT row_id, ilan_no, url, tarih FROM listings),
+by_id AS (SELECT * FROM raw QUALIFY row_number() OVER (PARTITION BY ilan_no ORDER BY row_id) = 1),
+kept AS (SELECT * FROM by_id QUALIFY row_number() OVER (PARTITION BY url ORDER BY row_id) = 1),
+tagged AS (
+  SELECT strftime(tarih, '%Y-%m') AS month, 0 AS stage FROM raw
+  UNION ALL SELECT strftime(tarih, '%Y-%m'), 1 FROM by_id
+  UNION ALL SELECT strftime(tarih, '%Y-%m'), 2 FROM kept
+), counts AS (
+  SELECT month, count(*) FILTER (WHERE stage = 0) AS rows_in, count(*) FILTER (WHERE stage = 1) AS after_id,
+         count(*) FILTER (WHERE stage = 2) AS rows_out
+  FROM tagged GROUP BY month
+)
+SELECT month, rows_in::BIGINT AS rows_in, (rows_in - after_id)::BIGINT AS removed_by_id,
+       (after_id - rows_out)::BIGINT AS removed_by_url, rows_out::BIGINT AS rows_out,
+       100.0 * rows_out / rows_in AS kept_pct
+FROM counts ORDER BY month
+"""
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, removed by the id and URL passes and out; columns dropped per reason."""
     return audit(listings(spark, data_dir))

@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 CASES = {
     "clean_listings": (cleaning.clean_listings, cleaning.CLEAN_LISTINGS_SQL),
     "cleaning_audit": (cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
+    "cleaning_drift": (cleaning.cleaning_drift, cleaning.CLEANING_DRIFT_SQL),
     "rent_by_neighbourhood": (cleaning.rent_by_neighbourhood, cleaning.RENT_BY_NEIGHBOURHOOD_SQL),
     "nulls_by_column": (reports.nulls_by_column, reports.NULLS_BY_COLUMN_SQL),
     "nulls_by_row": (reports.nulls_by_row, reports.NULLS_BY_ROW_SQL),
@@ -74,6 +75,7 @@ MORE_CASES = {
                                           evaluation.PREDICTION_ERROR_BY_NEIGHBOURHOOD_SQL),
     "validate_requests": (scoring.validate_requests, scoring.VALIDATE_REQUESTS_SQL),
     "validation_failure_summary": (scoring.validation_failure_summary, scoring.VALIDATION_FAILURE_SUMMARY_SQL),
+    "validation_by_channel": (scoring.validation_by_channel, scoring.VALIDATION_BY_CHANNEL_SQL),
     "request_features": (scoring.request_features, scoring.REQUEST_FEATURES_SQL),
     "decode_request_options": (scoring.decode_request_options, scoring.DECODE_REQUEST_OPTIONS_SQL),
     "split_balance": (splitting.split_balance, splitting.SPLIT_BALANCE_SQL),
