@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirastat.operators._util import check_columns, q, rows_to_long
@@ -136,3 +136,30 @@ def duplicate_rows(df: DataFrame, cols: list[str]) -> DataFrame:
             .select(F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                     F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
                     F.try_divide(F.col("duplicate_rows") * 100.0, F.col("rows")).alias("duplicate_pct")))
+
+
+def late_arrivals(df: DataFrame, order_col: str = "row_id", time_col: str = "tarih",
+                  buckets: int = 4096) -> DataFrame:
+    """Adds ``prior_max`` (latest ``time_col`` among rows earlier in ``order_col``) and ``is_late``.
+
+    A row is late when its time is before that of some earlier row. A running
+    maximum over the whole table in one ordered window would run in a single
+    task, so the order range is cut into ``buckets`` equal ranges: the latest
+    time per bucket gives each bucket the maximum of all earlier buckets (a
+    window over the small bucket table, broadcast back), and the running
+    maximum inside a bucket is a window partitioned by bucket. Copies (equal
+    ``order_col``) do not count as earlier than each other.
+    """
+    bounds = df.agg(F.min(q(order_col)).alias("lo"), F.max(q(order_col)).alias("hi")).first()
+    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    keyed = df.withColumn("__b", F.floor((q(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    per_bucket = keyed.groupBy("__b").agg(F.max(q(time_col)).alias("__bmax"))
+    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("__b", F.max("__bmax").over(before).alias("__prefix"))
+    within = Window.partitionBy("__b").orderBy(q(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    joined = keyed.join(F.broadcast(prefix), "__b")
+    prior = F.greatest(F.max(q(time_col)).over(within), F.col("__prefix"))
+    return (joined.withColumn("prior_max", prior)
+            .withColumn("is_late", F.coalesce(q(time_col) < F.col("prior_max"), F.lit(False)))
+            .drop("__b", "__prefix"))

@@ -127,6 +127,37 @@ FROM counts ORDER BY month
 """
 
 
+def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scrape day: rows, rows that arrived late and the longest delay in hours.
+
+    A row is late when an earlier row (lower row_id) was scraped after it; its
+    delay is the gap to the latest such earlier scrape. The longest delay is
+    what a watermark on scrape time must allow for a stream to keep late rows.
+    """
+    flagged = quality.late_arrivals(listings(spark, data_dir).select("row_id", "tarih"))
+    delay = F.when(F.col("is_late"), F.timestamp_diff("MICROSECOND", F.col("tarih"), F.col("prior_max")) / 3.6e9)
+    per_day = flagged.groupBy(F.to_date("tarih").alias("scrape_day")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(F.col("is_late")).cast("long").alias("late_rows"),
+        F.max(delay).alias("max_delay_hours"))
+    return (per_day.select("scrape_day", "rows", "late_rows",
+                           (F.col("late_rows") * 100.0 / F.col("rows")).alias("late_pct"), "max_delay_hours")
+            .orderBy("scrape_day"))
+
+
+LATE_ARRIVALS_BY_DAY_SQL = """
+WITH flagged AS (
+  SELECT tarih, max(tarih) OVER (ORDER BY row_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM listings
+)
+SELECT CAST(tarih AS DATE) AS scrape_day, count(*)::BIGINT AS rows,
+       (count(*) FILTER (WHERE tarih < prior_max))::BIGINT AS late_rows,
+       100.0 * count(*) FILTER (WHERE tarih < prior_max) / count(*) AS late_pct,
+       max(CASE WHEN tarih < prior_max THEN date_diff('microseconds', tarih, prior_max) / 3.6e9 END) AS max_delay_hours
+FROM flagged GROUP BY 1 ORDER BY 1
+"""
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, removed by the id and URL passes and out; columns dropped per reason."""
     return audit(listings(spark, data_dir))

@@ -116,3 +116,18 @@ def test_request_rules_on_made_up_bodies(spark):
     assert got == {i: (not e, e) for i, _, e in cases}
     valid = sorted(r["request_id"] for r in score.keep_valid(score.validate_requests(requests_df, options)).collect())
     assert valid == [1, 11]
+
+
+def test_late_arrivals_cross_bucket_boundaries(spark):
+    import datetime as dt
+    rnd = random.Random(3)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=i + rnd.choice([0, 0, 0, -30, -200]))) for i in range(1, 120)]
+    rows += [rows[10], rows[50]]  # copies share their row_id and are not late against each other
+    df = spark.createDataFrame(rows, "row_id long, tarih timestamp_ntz")
+    got = {(r["row_id"], r["is_late"]) for r in quality.late_arrivals(df, buckets=5).collect()}
+    want = set()
+    for rid, t in rows:
+        earlier = [u for r, u in rows if r < rid]
+        want.add((rid, bool(earlier) and t < max(earlier)))
+    assert got == want
