@@ -127,6 +127,31 @@ FROM counts ORDER BY month
 """
 
 
+def rent_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and exact median rent and priced listings per scrape month and neighbourhood, after dedup.
+
+    Follows the market over the year. Neighbourhoods are taken as stored;
+    rows without a neighbourhood are left out.
+    """
+    kept = kept_listings(listings(spark, data_dir).select("row_id", "ilan_no", "url", "mahalle", "fiyat", "tarih"))
+    return (kept.filter(F.col("mahalle").isNotNull())
+            .groupBy(F.date_format("tarih", "yyyy-MM").alias("month"), "mahalle")
+            .agg(F.count("fiyat").cast("long").alias("listings"),
+                 F.avg("fiyat").alias("mean_rent"),
+                 F.median("fiyat").cast("double").alias("median_rent"))
+            .orderBy("month", "mahalle"))
+
+
+RENT_TREND_BY_MONTH_SQL = f"""
+SELECT strftime(tarih, '%Y-%m') AS month, mahalle, count(fiyat)::BIGINT AS listings, avg(fiyat) AS mean_rent,
+       quantile_cont(fiyat, 0.5) AS median_rent
+FROM ({KEPT_LISTINGS_SQL}) kept
+WHERE mahalle IS NOT NULL
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+
 def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scrape day: rows, rows that arrived late and the longest delay in hours.
 

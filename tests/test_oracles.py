@@ -10,6 +10,7 @@ CASES = {
     "cleaning_audit": (cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
     "cleaning_drift": (cleaning.cleaning_drift, cleaning.CLEANING_DRIFT_SQL),
     "late_arrivals_by_day": (cleaning.late_arrivals_by_day, cleaning.LATE_ARRIVALS_BY_DAY_SQL),
+    "rent_trend_by_month": (cleaning.rent_trend_by_month, cleaning.RENT_TREND_BY_MONTH_SQL),
     "rent_by_neighbourhood": (cleaning.rent_by_neighbourhood, cleaning.RENT_BY_NEIGHBOURHOOD_SQL),
     "nulls_by_column": (reports.nulls_by_column, reports.NULLS_BY_COLUMN_SQL),
     "nulls_by_row": (reports.nulls_by_row, reports.NULLS_BY_ROW_SQL),
