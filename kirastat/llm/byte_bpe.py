@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.iinfo(np.int32).max
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 400_000
 TREE_CELLS = 1 << 21
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 256
 
 
 class Vocabulary:
@@ -66,7 +66,7 @@ class Vocabulary:
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys, ranks = self.pairs
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return np.where(keys[at] == wanted, ranks[at], NO_PAIR)
 
@@ -75,10 +75,10 @@ class Vocabulary:
         n = len(pieces)
         lengths = np.array([len(p) for p in pieces])
         inside = np.arange(leaves) < lengths[:, None]
-        token = np.full((n, leaves + 1), -1, np.int64)
+        token = np.full((n, leaves + 1), -1, np.int32)
         token[:, :-1][inside] = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
-        after = np.tile(np.arange(1, leaves + 2), (n, 1))
-        before = np.tile(np.arange(-1, leaves), (n, 1))
+        after = np.tile(np.arange(1, leaves + 2, dtype=np.int32), (n, 1))
+        before = np.tile(np.arange(-1, leaves, dtype=np.int32), (n, 1))
         tree = np.full((n, 2 * leaves), NO_PAIR, np.int32)
         paired = np.zeros((n, leaves), bool)
         paired[:, :-1] = inside[:, 1:]
@@ -129,7 +129,7 @@ class Vocabulary:
         if len(self.remembered) > REMEMBERED_PIECES:
             self.remembered.clear()
         by_size: dict[int, list[str]] = {}
-        for piece in pieces - self.remembered.keys():
+        for piece in [p for p in pieces if p not in self.remembered]:
             data = piece.encode()
             if data in self.ranks:
                 self.remembered[piece] = (self.ranks[data],)

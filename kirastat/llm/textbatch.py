@@ -133,12 +133,20 @@ class TextBatch:
     def word_hashes(self) -> np.ndarray:
         return span_hashes(self.byte_sums, self.starts, self.ends)
 
+    @cached_property
+    def word_rows(self) -> np.ndarray:
+        """The row of each word."""
+        return np.repeat(np.arange(self.rows), np.diff(self.word_bounds))
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all ``width``-word windows within a row, and their rows."""
+        """First words and hashes of all ``width``-word windows within a row."""
         hashes = window_hashes(running_sums(self.word_hashes), width)
-        row = np.repeat(np.arange(self.rows), np.diff(self.word_bounds))
-        inside = row[:len(hashes)] == row[width - 1:]
-        return hashes[inside], row[:len(hashes)][inside]
+        starts = np.flatnonzero(self.word_rows[:len(hashes)] == self.word_rows[width - 1:][:len(hashes)])
+        return starts, hashes[starts]
+
+    def row_sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum per row of one value for each byte."""
+        return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[self.bounds])
 
     def text(self, row: int) -> bytes:
         return self.data[self.bounds[row]:self.bounds[row + 1]].tobytes()
@@ -161,17 +169,17 @@ def text_batch(column: pa.Array | pa.ChunkedArray) -> TextBatch:
     return TextBatch(data[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray,
-                size: int = CHUNK_BYTES) -> Iterator[tuple[int, TextBatch]]:
+def text_chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES,
+                rows: int = 1 << 20) -> Iterator[tuple[int, TextBatch]]:
     """Consecutive rows of about ``size`` bytes, each with its first row's number.
 
-    A longer text is a chunk of its own, whole.
+    A longer text is a chunk of its own, whole. No chunk has more than ``rows`` rows.
     """
     whole = text_batch(column)
     row = 0
     while row < whole.rows:
         end = int(np.searchsorted(whole.bounds, whole.bounds[row] + size, "right")) - 1
-        end = min(max(end, row + 1), whole.rows)
+        end = min(max(end, row + 1), row + rows, whole.rows)
         start, stop = whole.bounds[row], whole.bounds[end]
         yield row, TextBatch(whole.data[start:stop], whole.bounds[row:end + 1] - start)
         row = end
