@@ -19,7 +19,9 @@ from kirastat.llm import byte_bpe, decontaminate, jaccard_join, jobs, quality_ru
 from kirastat.session import work_root
 from kirastat.sources.tables import read_table
 
-TEXT_MD5 = F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+
+def _with_digest(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("own_md5", F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
 
 
 def _same_document(docs: DataFrame, other: DataFrame):
@@ -40,7 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     first = (classes.groupBy(F.coalesce("class_text", "text_md5").alias("class"))
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_md5")).alias("x"))
              .select(F.col("x.doc_id").alias("own_id"), "x.text_md5"))
-    marked = docs.withColumn("own_md5", TEXT_MD5)
+    marked = _with_digest(docs)
     return (marked.join(first, _same_document(marked, first)).dropDuplicates(["own_id", "own_md5"])
             .select(*(marked[c] for c in docs.columns)))
 
@@ -56,7 +58,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Replace secrets by a mark; ``n_chars``, where there is one, follows the text."""
     found = (secret_scan.find_secrets(docs).filter("size(spans) > 0").dropDuplicates(["doc_id", "text_md5"])
              .withColumnRenamed("doc_id", "own_id"))
-    marked = docs.withColumn("own_md5", TEXT_MD5)
+    marked = _with_digest(docs)
     clean = marked.join(found, _same_document(marked, found), "left").withColumn(
         "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans"))))
     if "n_chars" in docs.columns:
