@@ -36,10 +36,11 @@ NON_NEGATIVE_FIELDS = ["oda_sayisi", "salon_sayisi", "banyo_sayisi", "bina_yasi"
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NUMBER_PREFIXES = ["DECIMAL", "DOUBLE", "FLOAT"]
 
-SPARK_TYPES = {"number": "double", "integer": "int", "boolean": "boolean", "string": "string"}
+SPARK_TYPES = {"number": "double", "integer": "bigint", "boolean": "boolean", "string": "string"}
 
 
 VARIANT = "__v"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def raw_name(field: str) -> str:
@@ -51,8 +52,15 @@ def kind_name(field: str) -> str:
 
 
 def parsed(body: Column) -> Column:
-    """The body as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; null when it is not one JSON value and nothing else.
+
+    The parser stops after the first complete value and ignores what follows.
+    So the body is parsed as the value of a field, where further text is an
+    error, and it must also be the only element of an array, which catches a
+    body that closes the field's object itself.
+    """
+    inner = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"x":'), body, F.lit("}"))), "$.x", "variant")
+    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, inner)
 
 
 def with_parsed_fields(df: DataFrame, body: Column) -> DataFrame:
@@ -62,8 +70,17 @@ def with_parsed_fields(df: DataFrame, body: Column) -> DataFrame:
     extracted once; the rule expressions then only read columns. (An
     expression used in many conditional branches would otherwise be
     evaluated again in each.)
+
+    Of a repeated key the last value counts. The parser takes that setting from
+    the session when the column is made, so it is changed only for that moment.
     """
-    out = df.withColumn(VARIANT, parsed(body))
+    conf = df.sparkSession.conf
+    before = conf.get(REPEATED_KEYS, "false")
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        out = df.withColumn(VARIANT, parsed(body))
+    finally:
+        conf.set(REPEATED_KEYS, before)
     out = out.withColumns({raw_name(n): F.try_variant_get(F.col(VARIANT), f"$.{n}", "variant") for n in FIELD_NAMES})
     return out.withColumns({kind_name(n): F.schema_of_variant(F.col(raw_name(n))) for n in FIELD_NAMES})
 

@@ -103,10 +103,3 @@ STRATUM = "mahalle"
 
 # Model presets compared on equal folds, in their report order.
 MODEL_ORDER = ["forest", "randomised", "subsampled", "shallow", "plain", "tuned"]
-
-# Missing-value tokens read as null from text files (the common CSV defaults).
-NA_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-]

@@ -18,8 +18,6 @@ ENCODERS = {
     **{a: encoders.yes_no for a in vocab.AMENITY_COLUMNS},
 }
 
-# A one-hot vocabulary wider than this is a modelling error, not a feature.
-MAX_ONE_HOT_VALUES = 1000
 
 
 def parse_rooms(df: DataFrame, col: str = "oda_sayisi") -> DataFrame:
@@ -68,16 +66,12 @@ def unmapped_values(df: DataFrame, encoders_by_column: dict = ENCODERS) -> DataF
             .orderBy("column_name", F.desc("rows"), "value"))
 
 
-def learn_vocabulary(df: DataFrame, col: str, max_values: int = MAX_ONE_HOT_VALUES) -> list[str]:
+def learn_vocabulary(df: DataFrame, col: str) -> list[str]:
     """Sorted distinct non-null values of ``col`` (code-point order).
 
-    Only the distinct values reach the driver, and at most ``max_values`` of
-    them: a wider vocabulary raises instead of building thousands of columns.
+    The values name the columns of the encoded table, so they are collected.
     """
-    values = (df.select(q(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-              .orderBy("v").limit(max_values + 1).collect())
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; too many for one-hot columns")
+    values = df.select(q(col).alias("v")).filter(F.col("v").isNotNull()).distinct().orderBy("v").collect()
     return [r.v for r in values]
 
 

@@ -85,13 +85,20 @@ def target_by_indicator(df: DataFrame, families: dict[str, list[tuple[str, str]]
     Each row contributes one (family, label) entry per true indicator, so a
     one-hot family adds one entry per row rather than one per indicator.
     """
-    entries = []
-    for family, pairs in families.items():
-        for column, label in pairs:
-            entries.append(F.when(F.coalesce(q(column), F.lit(False)),
-                                  F.struct(F.lit(family).alias("family"), F.lit(label).alias("label"))))
-    long = df.select(as_double(q(target)).alias("__y"),
-                     F.explode(F.array_compact(F.array(*entries))).alias("__e"))
+    entries = [(family, F.when(F.coalesce(q(column), F.lit(False)), F.lit(label)))
+               for family, pairs in families.items() for column, label in pairs]
+    return _by_label(df, entries, list(families), target)
+
+
+def target_by_label(df: DataFrame, families: dict[str, Column], target: str) -> DataFrame:
+    """:func:`target_by_indicator` with each family given as its label, for any number of labels."""
+    return _by_label(df, list(families.items()), list(families), target)
+
+
+def _by_label(df: DataFrame, entries: list[tuple[str, Column]], families: list[str], target: str) -> DataFrame:
+    found = [F.when(label.isNotNull(), F.struct(F.lit(family).alias("family"), label.alias("label")))
+             for family, label in entries]
+    long = df.select(as_double(q(target)).alias("__y"), F.explode(F.array_compact(F.array(*found))).alias("__e"))
     stats = (long.groupBy(F.col("__e.family").alias("family"), F.col("__e.label").alias("label"))
              .agg(F.avg("__y").alias("mean_rent"), F.median("__y").cast("double").alias("median_rent"),
                   F.count(F.lit(1)).cast("long").alias("rows")))

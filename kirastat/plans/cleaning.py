@@ -65,7 +65,10 @@ def kept_listings(raw: DataFrame) -> DataFrame:
 
 def cleaned(raw: DataFrame) -> DataFrame:
     """Kept rows with the twelve non-feature columns dropped (row_id + 16 columns)."""
-    return quality.drop_columns(kept_listings(raw), vocab.DROP_GROUPS)
+    wanted = quality.drop_columns(raw, vocab.DROP_GROUPS).columns
+    # The passes read only their keys and the columns that stay.
+    read = [*wanted, *(k for k in DEDUP_KEYS if k not in wanted)]
+    return kept_listings(raw.select(*read)).select(*wanted)
 
 
 def audit(raw: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def audit(raw: DataFrame) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate raw listings, drop fixed columns, overwrite the cleaned table.
+    """Deduplicate raw listings, drop fixed columns, write the cleaned table.
 
     The audit of rows and columns is written beside the table. Returns the
     cleaned table read back from storage.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kirastat.functions import encoders, vocab
 from kirastat.operators import encode, features
 from kirastat.session import dataset_folder
-from kirastat.sources.tables import read_table, write_table
+from kirastat.sources.tables import latest_table, read_table, write_table
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def _vocab_path(spark: SparkSession, data_dir: str) -> str:
 
 def saved_vocabularies(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """One-hot vocabularies written by :func:`transform_listings` (family -> labels in order)."""
-    rows = spark.read.parquet(_vocab_path(spark, data_dir)).orderBy("family", "position").collect()
+    rows = latest_table(spark, _vocab_path(spark, data_dir)).orderBy("family", "position").collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r.family, []).append(r.label)
@@ -273,7 +273,7 @@ def saved_vocabularies(spark: SparkSession, data_dir: str) -> dict[str, list[str
 
 
 def transform_listings(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
-    """Encode the cleaned listings for modelling and overwrite the encoded table.
+    """Encode the cleaned listings for modelling and write the encoded table.
 
     The one-hot vocabularies learned here are written beside the table, so
     that the modelling and scoring steps use exactly the same columns.
@@ -287,12 +287,12 @@ def transform_cleaned(spark: SparkSession, data_dir: str, cleaned: DataFrame, co
     encoded, vocabularies = encode.transform_listings(cleaned, corrected)
     rows = [(family, i, label) for family, labels in vocabularies.items() for i, label in enumerate(labels)]
     vocab_df = spark.createDataFrame(rows, "family string, position int, label string")
-    vocab_df.coalesce(1).write.mode("overwrite").parquet(_vocab_path(spark, data_dir))
+    write_table(vocab_df.coalesce(1), _vocab_path(spark, data_dir))
     return write_table(encoded, dataset_folder(spark, data_dir, "transformed"))
 
 
 def engineer_features(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
-    """Derive the modelling table (log target and eight features) and overwrite it.
+    """Derive the modelling table (log target and eight features) and write it.
 
     The statistics of the new features are written beside it.
     """

@@ -8,13 +8,17 @@ scoring) load what earlier jobs saved.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ from kirastat.functions import vocab
 from kirastat.operators import evaluate, models, split
 from kirastat.plans import cleaning, encoding, splitting
 from kirastat.session import dataset_folder
-from kirastat.sources.tables import write_table
+from kirastat.sources.tables import latest_table, path_exists, write_table
 
 SEED = 42
 FOLDS = [1, 2, 3, 4, 5]
@@ -109,10 +113,14 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 75) -
     trials = models.draw_trials(n_trials, SEED)
     folder = dataset_folder(spark, data_dir, "tuning_folds", _fingerprint(data.assembled))
 
+    def trial_path(t: dict) -> str:
+        settings = hashlib.sha1(json.dumps(t, sort_keys=True).encode()).hexdigest()[:12]
+        return os.path.join(folder, f"{t['trial']}-{settings}")
+
     def run_trial(t: dict):
         def run():
-            path = os.path.join(folder, f"trial={t['trial']}")
-            if not _exists(spark, os.path.join(path, "_SUCCESS")):
+            path = trial_path(t)
+            if not path_exists(spark, os.path.join(path, "_SUCCESS")):
                 m = models.cross_validate(data.assembled, {str(t["trial"]): models.trial_estimator(t)}, FOLDS,
                                           parallelism=1)
                 m.write.mode("overwrite").parquet(path)
@@ -121,7 +129,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 75) -
     # Trials run PARALLELISM at a time; each is written as soon as its five
     # folds are scored, so a rerun after a stop scores only what is missing.
     models.run_parallel([run_trial(t) for t in trials], PARALLELISM)
-    metrics = spark.read.parquet(folder).filter(F.col("trial").isin([t["trial"] for t in trials]))
+    metrics = spark.read.parquet(*map(trial_path, trials))
     per_trial = metrics.groupBy("model").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"))
     params = spark.createDataFrame(
         [(t["trial"], t["iterations"], t["learning_rate"], t["depth"], t["subsample"], t["colsample"],
@@ -134,18 +142,28 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 75) -
     out = write_table(table, dataset_folder(spark, data_dir, "tuning"))
     history = evaluate.trial_history(out.withColumn("study", F.lit("search")).withColumn("model", F.lit("tuned")))
     write_table(history, dataset_folder(spark, data_dir, "tuning_history"))
+    write_table(out.orderBy("mean_rmse", "trial").limit(1), dataset_folder(spark, data_dir, "tuning_best"))
     return out.orderBy("trial")
 
 
 def _fingerprint(assembled: DataFrame) -> str:
-    """A short tag of the training rows, labels and folds; a changed table gets new tuning folders."""
-    h = F.xxhash64("row_id", models.LABEL, "fold").cast("decimal(38,0)")
+    """A short tag of the training rows, labels, folds and features; a changed table gets new tuning folders."""
+    h = F.xxhash64("row_id", models.LABEL, "fold", vector_to_array(models.FEATURES)).cast("decimal(38,0)")
     row = assembled.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
     return f"n{row['n']}-h{int(row['h'] or 0) % (1 << 64):016x}"
 
 
-def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return dataset_folder(spark, data_dir, "models", name)
+def _saved_models(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table that names the finished models; an interrupted save never enters it."""
+    return dataset_folder(spark, data_dir, "saved_models", name)
+
+
+def save_model(spark: SparkSession, data_dir: str, name: str, model: PipelineModel) -> str:
+    """Save a model to a new folder and record it as the newest of that name; returns the folder."""
+    path = dataset_folder(spark, data_dir, "models", f"{name}-{uuid.uuid4().hex}")
+    model.save(path)
+    write_table(spark.createDataFrame([(path,)], "path string"), _saved_models(spark, data_dir, name))
+    return path
 
 
 def oof_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,28 +180,23 @@ def oof_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = evaluate.regression_metrics(oof, "y_true", "y_pred_oof")
     write_table(pooled, dataset_folder(spark, data_dir, "oof_metrics"))
     model = models.fit_pipeline(data.train, vocab.LOG_TARGET, data.features, models.tuned(), data.vocabularies)
-    model.write().overwrite().save(_model_path(spark, data_dir, "evaluation"))
+    save_model(spark, data_dir, "evaluation", model)
     return oof
 
 
-def _load_or_build(spark: SparkSession, data_dir: str, name: str, build) -> PipelineModel:
-    path = _model_path(spark, data_dir, name)
-    if not _exists(spark, path):
+def load_or_build(spark: SparkSession, data_dir: str, name: str, build) -> PipelineModel:
+    """The newest finished model of that name, built first if there is none."""
+    recorded = _saved_models(spark, data_dir, name)
+    if not path_exists(spark, recorded):
         build(spark, data_dir)
-    return PipelineModel.load(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return PipelineModel.load(latest_table(spark, recorded).first()["path"])
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test split with the saved evaluation model; compare with pooled OOF RMSE."""
-    model = _load_or_build(spark, data_dir, "evaluation", oof_final_model)
-    data_test = spark.read.parquet(dataset_folder(spark, data_dir, "test"))
-    oof_rmse = spark.read.parquet(dataset_folder(spark, data_dir, "oof_metrics")).select("rmse").scalar()
+    model = load_or_build(spark, data_dir, "evaluation", oof_final_model)
+    data_test = latest_table(spark, dataset_folder(spark, data_dir, "test"))
+    oof_rmse = latest_table(spark, dataset_folder(spark, data_dir, "oof_metrics")).select("rmse").scalar()
     scored = model.transform(data_test).select(F.col(vocab.LOG_TARGET).alias("y"), F.col("prediction").alias("p"))
     m = evaluate.holdout_metrics(scored, None, "y", "p")
     delta = F.col("rmse_log") - oof_rmse
@@ -199,9 +212,7 @@ def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = modelling_data(spark, data_dir)
     both = split.union_splits(data.train, data.test)
     model = models.fit_pipeline(both, vocab.LOG_TARGET, data.features, models.tuned(), data.vocabularies)
-    path = _model_path(spark, data_dir, "production")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.load(save_model(spark, data_dir, "production", model))
     before = model.transform(data.test).select("row_id", F.col("prediction").alias("a"))
     after = reloaded.transform(data.test).select("row_id", F.col("prediction").alias("b"))
     mismatches = before.join(after, "row_id").filter(F.col("a") != F.col("b")).count()
@@ -215,7 +226,7 @@ def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved production model, fitted first if this dataset has none yet."""
-    return _load_or_build(spark, data_dir, "production", final_refit)
+    return load_or_build(spark, data_dir, "production", final_refit)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -444,20 +444,10 @@ def signal_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.signal_tiers(_listings(spark, data_dir), vocab.TARGET, vocab.TARGET_FEATURES)
 
 
-def indicator_table(raw: DataFrame) -> tuple[DataFrame, dict[str, list[tuple[str, str]]]]:
-    """Listings with one-hot neighbourhood and heating-group indicators, and the families."""
-    df = raw.select("fiyat", "mahalle", encoders.heating_group(F.col("isinma")).alias("heating_group"))
-    df, hoods = encode.one_hot(df, "mahalle", HOOD_FAMILY)
-    df, heats = encode.one_hot(df, "heating_group", HEATING_FAMILY)
-    families = {HOOD_FAMILY: list(zip(encode.one_hot_names(HOOD_FAMILY, hoods), hoods)),
-                HEATING_FAMILY: list(zip(encode.one_hot_names(HEATING_FAMILY, heats), heats))}
-    return df, families
-
-
 def rent_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rent mean, median and rows for each true neighbourhood and heating-group indicator."""
-    df, families = indicator_table(_listings(spark, data_dir))
-    return target.target_by_indicator(df, families, vocab.TARGET)
+    """Rent mean, median and rows of each neighbourhood and each heating group."""
+    return target.target_by_label(_listings(spark, data_dir), {
+        HOOD_FAMILY: F.col("mahalle"), HEATING_FAMILY: encoders.heating_group(F.col("isinma"))}, vocab.TARGET)
 
 
 def group_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ def dataset_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Different input folders get different sub-folders, so jobs over several
     datasets never overwrite each other's tables or models.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    whole = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(whole.encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return os.path.join(work_root(spark), "kirastat", f"{name}-{tag}", *parts)

@@ -53,9 +53,14 @@ def null_tokens(df: DataFrame, tokens: list[str] = MISSING_TOKENS) -> DataFrame:
 def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
     """Read headed listings CSV files (with or without a byte-order mark) under ``path``.
 
-    The header line is skipped rather than matched, so a byte-order mark in
-    front of it does no harm; columns are taken in the declared order.
+    Columns are taken in the declared order, so a header that names others or
+    orders them differently is an error. A byte-order mark in front of it is
+    ignored.
     """
+    header = spark.read.format("csv").options(**_CSV_OPTIONS).option("multiLine", "true").load(path).columns
+    names = [c.replace("\ufeff", "") for c in header]
+    if names != schema.fieldNames():
+        raise ValueError(f"unexpected columns in {path}: {names}")
     reader = spark.read.format("csv").options(**_CSV_OPTIONS).option("multiLine", "true")
     raw = reader.option("mode", "PERMISSIVE").schema(schema).load(path)
     return null_tokens(raw)

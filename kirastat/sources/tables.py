@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,21 +69,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """Overwrite a stage table and return it read back from storage.
+    """Write a new version of a stage table and return it read back from storage.
 
-    Reading back cuts the lineage, so later stages start from the written
-    files instead of recomputing the plan (and survive executor loss).
+    Each call writes its own folder below ``path``, so tables returned earlier
+    stay readable. Reading back cuts the lineage: later stages start from the
+    written files instead of recomputing the plan (and survive executor loss).
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    version = os.path.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", "true").option("escape", '"')
-    writer.save(path)
+    writer.save(version)
     reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"').schema(df.schema)
-    return reader.load(path)
+    return reader.load(version)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest completely written version of a stage table."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [f.getPath().toString() for f in files.listStatus(where)] if files.exists(where) else []
+    written = [v for v in versions if path_exists(spark, os.path.join(v, "_SUCCESS"))]
+    if not written:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return spark.read.parquet(max(written))
 
 
 def stream_source(data_dir: str, name: str) -> str:
