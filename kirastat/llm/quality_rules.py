@@ -21,6 +21,7 @@ from kirastat.llm.textbatch import IS_SPACE, TextBatch, mix, span_hashes, text_c
 GRAM_BYTES = 4
 GRAM_BUCKETS = 1 << 15
 LEAST_RATIO = -0.4
+TRUSTED_DOCUMENTS = 20_000
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 
@@ -79,17 +80,20 @@ def _grams(chunk: TextBatch) -> tuple[np.ndarray, np.ndarray]:
     return buckets[inside], before[np.minimum(chunk.bounds, len(buckets))]
 
 
-def gram_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
+def gram_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                trusted_documents: int = TRUSTED_DOCUMENTS) -> np.ndarray:
     """Logarithm of trusted against raw frequency for each n-gram bucket.
 
     ``trusted`` has the ids of trusted documents in ``doc_id``; nulls and
-    repeated ids there do no harm. All documents are counted. Without trusted
-    text every ratio is 0.
+    repeated ids there do no harm. At most ``trusted_documents`` of them, chosen by
+    a hash of the id, are counted as trusted text, so that their ids can be sent to
+    every task and no text is shuffled. The raw frequencies are of all documents.
+    Without trusted text every ratio is 0.
     """
     good = (trusted.select(F.col(f"`{doc_id}`").alias("id")).filter("id is not null").distinct()
-            .withColumn("trusted", F.lit(True)))
+            .orderBy(F.xxhash64("id"), "id").limit(trusted_documents).withColumn("trusted", F.lit(True)))
     rows = (docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-            .join(good, "id", "left").select("text", "trusted"))
+            .join(F.broadcast(good), "id", "left").select("text", "trusted"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, GRAM_BUCKETS), np.int64)
