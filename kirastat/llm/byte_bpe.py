@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.iinfo(np.int32).max
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 60_000
 TREE_CELLS = 1 << 21
 TEXTS_AT_ONCE = 256
 
@@ -37,11 +37,17 @@ class Vocabulary:
     def __init__(self, lines: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         self.remembered: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     @cached_property
     def single(self) -> np.ndarray:
         return np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
 
+    @cached_property
+    def shared_ids(self) -> np.ndarray:
+        """One Python integer per rank, so that remembered pieces need none of their own."""
+        return np.arange(max(self.ranks.values()) + 1).astype(object)
+
     @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of tokens that form a token, as sorted ``left << 32 | right``, and its rank."""
@@ -113,7 +119,7 @@ class Vocabulary:
             live = live[tree[live, 1] != NO_PAIR]
 
         left = token[:, :-1] >= 0
-        ids, ends = token[:, :-1][left].tolist(), np.cumsum(left.sum(1)).tolist()
+        ids, ends = self.shared_ids[token[:, :-1][left]].tolist(), np.cumsum(left.sum(1)).tolist()
         return [tuple(ids[start:end]) for start, end in zip([0, *ends], ends)]
 
     @staticmethod
@@ -125,13 +131,18 @@ class Vocabulary:
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
 
     def learn_pieces(self, pieces: set[str]) -> None:
-        """Encode the pieces that are not remembered, shortest trees first."""
+        """Encode the pieces that are not remembered.
+
+        When many are remembered, those not used since the last such time are forgotten.
+        """
         if len(self.remembered) > REMEMBERED_PIECES:
-            self.remembered.clear()
+            self.older, self.remembered = self.remembered, {}
         by_size: dict[int, list[str]] = {}
         for piece in [p for p in pieces if p not in self.remembered]:
             data = piece.encode()
-            if data in self.ranks:
+            if piece in self.older:
+                self.remembered[piece] = self.older[piece]
+            elif data in self.ranks:
                 self.remembered[piece] = (self.ranks[data],)
             else:
                 by_size.setdefault(1 << (len(data) - 1).bit_length(), []).append(piece)
