@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirastat.functions import vocab
-from kirastat.operators import quality
+from kirastat.operators import quality, ranks
 from kirastat.session import dataset_folder
 from kirastat.sources.tables import read_table, write_table
 
@@ -200,3 +200,25 @@ def rent_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("fiyat").alias("mean_rent"),
                  F.median("fiyat").cast("double").alias("median_rent"))
             .orderBy(F.desc_nulls_last("mean_rent"), "mahalle"))
+
+
+REPAIR_RENT_TYPOS_SQL = f"""
+WITH priced AS (SELECT row_id, mahalle, fiyat, fiyat / net_m2 AS per_m2 FROM ({KEPT_LISTINGS_SQL}) kept
+                WHERE fiyat > 0 AND net_m2 > 0),
+judged AS (SELECT *, round(log10(per_m2 / median(per_m2) OVER (PARTITION BY mahalle)))::INT AS power FROM priced)
+SELECT row_id, mahalle, fiyat, power, fiyat / pow(10.0::DOUBLE, power) AS suggested_rent FROM judged WHERE power <> 0
+"""
+
+
+def repair_rent_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose rent is a power of ten off its neighbourhood's median per square metre.
+
+    ``suggested_rent`` is the rent without the surplus or missing zeros.
+    """
+    priced = (cleaned(listings(spark, data_dir)).filter("fiyat > 0 and net_m2 > 0")
+              .select("row_id", "mahalle", "fiyat", (F.col("fiyat") / F.col("net_m2")).alias("per_m2")))
+    medians = ranks.group_medians(priced, "mahalle", "per_m2")
+    power = F.round(F.log10(F.col("per_m2") / F.col("median"))).cast("int")
+    return (priced.join(medians, priced["mahalle"].eqNullSafe(medians["group"])).withColumn("power", power)
+            .filter("power <> 0")
+            .select("row_id", "mahalle", "fiyat", "power", (F.col("fiyat") / F.pow(F.lit(10.0), "power")).alias("suggested_rent")))

@@ -11,6 +11,7 @@ CASES = {
     "cleaning_drift": (cleaning.cleaning_drift, cleaning.CLEANING_DRIFT_SQL),
     "late_arrivals_by_day": (cleaning.late_arrivals_by_day, cleaning.LATE_ARRIVALS_BY_DAY_SQL),
     "rent_trend_by_month": (cleaning.rent_trend_by_month, cleaning.RENT_TREND_BY_MONTH_SQL),
+    "repair_rent_typos": (cleaning.repair_rent_typos, cleaning.REPAIR_RENT_TYPOS_SQL),
     "rent_by_neighbourhood": (cleaning.rent_by_neighbourhood, cleaning.RENT_BY_NEIGHBOURHOOD_SQL),
     "nulls_by_column": (reports.nulls_by_column, reports.NULLS_BY_COLUMN_SQL),
     "nulls_by_row": (reports.nulls_by_row, reports.NULLS_BY_ROW_SQL),
@@ -75,6 +76,7 @@ MORE_CASES = {
     "generalisation_check": (evaluation.generalisation_check, evaluation.GENERALISATION_CHECK_SQL),
     "prediction_error_by_neighbourhood": (evaluation.prediction_error_by_neighbourhood,
                                           evaluation.PREDICTION_ERROR_BY_NEIGHBOURHOOD_SQL),
+    "price_range_calibration": (evaluation.price_range_calibration, evaluation.PRICE_RANGE_CALIBRATION_SQL),
     "validate_requests": (scoring.validate_requests, scoring.VALIDATE_REQUESTS_SQL),
     "validation_failure_summary": (scoring.validation_failure_summary, scoring.VALIDATION_FAILURE_SUMMARY_SQL),
     "validation_by_channel": (scoring.validation_by_channel, scoring.VALIDATION_BY_CHANNEL_SQL),
