@@ -1,6 +1,7 @@
 """Finding passages of benchmark items in documents.
 
-Every item is compared with windows of its own length in words:
+Every item is compared with windows of its own length in words, and with the
+whole of each document that is shorter:
 
 1. A window gets a 64-bit SimHash of its five-word shingles. Windows without any
    shingle of an item of that length have similarity 0 and are left out.
@@ -38,8 +39,8 @@ WINDOWS_AT_ONCE = 4096
 BITS = np.arange(64, dtype=np.uint64)
 
 
-def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` shingles from each of ``starts`` on."""
+def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """SimHash of the ``size`` shingles from each of ``starts`` on; one size for all, or one for each."""
     votes = (shingles[:, None] >> BITS & np.uint64(1)).astype(np.int32) * 2 - 1
     sums = np.zeros((len(shingles) + 1, 64), np.int32)
     np.cumsum(votes, axis=0, out=sums[1:])
@@ -120,6 +121,7 @@ class Items:
                 for part in np.array_split(own, max(1, len(own) // 64)):
                     if len(part):
                         yield from self._windows(chunk, shingles, part, same)
+                yield from self._short_rows(chunk, shingles, own, same)
 
     def _windows(self, chunk: TextBatch, shingles: np.ndarray, hits: np.ndarray,
                  same: SameLength) -> Iterator[tuple[int, int, int, int, float]]:
@@ -140,6 +142,25 @@ class Items:
                     first = start - int(chunk.word_bounds[row])
                     yield row, int(same.numbers[item]), first, first + same.words, similarity
 
+    def _short_rows(self, chunk: TextBatch, shingles: np.ndarray, hits: np.ndarray,
+                    same: SameLength) -> Iterator[tuple[int, int, int, int, float]]:
+        """Rows with fewer words than the items, each compared as one window."""
+        rows = np.unique(chunk.word_rows[hits])
+        starts, words = chunk.word_bounds[rows], np.diff(chunk.word_bounds)[rows]
+        sizes = words - (same.words - same.size)
+        # The similarity is at most the ratio of the numbers of shingles.
+        fits = np.flatnonzero((sizes < same.size) & (sizes / same.size >= SIMILARITY))
+        for part in np.array_split(fits, math.ceil(len(fits) * same.size / WINDOWS_AT_ONCE) or 1):
+            if not len(part):
+                continue
+            ends = np.cumsum(sizes[part])
+            begins = ends - sizes[part]
+            used = np.arange(ends[-1]) + np.repeat(starts[part] - begins, sizes[part])
+            for window, item in zip(*same.near(fingerprints(shingles[used], begins, sizes[part]))):
+                similarity = weighted_similarity(shingles[used[begins[window]:ends[window]]], same.shingles[item])
+                if similarity >= SIMILARITY:
+                    yield int(rows[part[window]]), int(same.numbers[item]), 0, int(words[part[window]]), similarity
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -149,7 +170,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     ``similarity`` of the best window (the first of equals), and its words
     ``first_word`` to ``end_word`` (exclusive), counted from 0.
 
-    Whole texts are searched. Items of fewer than five words are one shingle.
+    Whole texts are searched; one with fewer words than an item is a single window.
+    Items of fewer than five words are one shingle.
     Null or empty texts and items match nothing; null ids are kept. The
     benchmark may have any size: ``ITEMS_AT_ONCE`` items are compared in each
     pass over the documents. Without items the result is empty.

@@ -67,6 +67,15 @@ def test_leaks_are_found_with_their_place(spark):
     assert find_leaks(documents(spark, rows), benchmark.filter("false")).count() == 0
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(spark):
+    item = words(59, 33)
+    rows = [(1, " ".join(item[:-1])), (2, " ".join(item[3:-2])), (3, " ".join(item[:40])), (4, " ".join(words(58, 34))),
+            (5, " ".join(item[:3]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = sorted(map(tuple, find_leaks(documents(spark, rows), benchmark).collect()))
+    assert got == [(1, 1, 54 / 55, 0, 58), (2, 1, 50 / 55, 0, 54)]
+
+
 def test_index_finds_every_fingerprint_within_the_radius():
     random = np.random.default_rng(1)
     items = SameLength(9, [(k, random.integers(0, 1 << 63, 5, dtype=np.uint64)) for k in range(50)])
