@@ -49,9 +49,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    leaks = (decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-             .select(F.col("doc_id").alias("leaked_id")).distinct())
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaked_id"]), "left_anti")
+    marked = _with_digest(docs)
+    named = marked.select(F.struct("doc_id", "own_md5").alias("doc_id"), "text")
+    leaks = (decontaminate.find_leaks(named, read_table(spark, data_dir, "benchmark"))
+             .select(F.col("doc_id.doc_id").alias("own_id"), F.col("doc_id.own_md5").alias("text_md5")).distinct())
+    return marked.join(leaks, _same_document(marked, leaks), "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
