@@ -8,6 +8,7 @@ length. Every document below a fixed value is rejected; nothing is drawn at rand
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from kirastat.llm.textbatch import IS_SPACE, TextBatch, mix, span_hashes, text_c
 GRAM_BYTES = 4
 GRAM_BUCKETS = 1 << 15
 LEAST_RATIO = -0.4
-TRUSTED_DOCUMENTS = 20_000
+IDS_AT_ONCE = 1_000_000
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 
@@ -81,19 +82,18 @@ def _grams(chunk: TextBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                trusted_documents: int = TRUSTED_DOCUMENTS) -> np.ndarray:
+                ids_at_once: int = IDS_AT_ONCE) -> np.ndarray:
     """Logarithm of trusted against raw frequency for each n-gram bucket.
 
     ``trusted`` has the ids of trusted documents in ``doc_id``; nulls and
-    repeated ids there do no harm. At most ``trusted_documents`` of them, chosen by
-    a hash of the id, are counted as trusted text, so that their ids can be sent to
-    every task and no text is shuffled. The raw frequencies are of all documents.
-    Without trusted text every ratio is 0.
+    repeated ids there do no harm. All of them are counted as trusted text, and all
+    documents as raw text. About ``ids_at_once`` ids are sent to every task in each
+    pass over the documents, so that no text is shuffled. Without trusted text
+    every ratio is 0.
     """
-    good = (trusted.select(F.col(f"`{doc_id}`").alias("id")).filter("id is not null").distinct()
-            .orderBy(F.xxhash64("id"), "id").limit(trusted_documents).withColumn("trusted", F.lit(True)))
-    rows = (docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-            .join(F.broadcast(good), "id", "left").select("text", "trusted"))
+    good = trusted.select(F.col(f"`{doc_id}`").alias("id")).filter("id is not null").distinct()
+    passes = max(1, math.ceil(good.count() / ids_at_once * 1.1))
+    source = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, GRAM_BUCKETS), np.int64)
@@ -108,10 +108,17 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[0][some]),
                                           pa.array(total[1][some])], ["gram", "raw", "good"])
 
-    counted = (rows.mapInArrow(count, "gram int, raw long, good long")
-               .groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toArrow()
     frequency = np.ones((2, GRAM_BUCKETS))
-    frequency[:, counted["gram"].to_numpy()] += [counted["raw"].to_numpy(), counted["good"].to_numpy()]
+    for number in range(passes):
+        part = good.filter(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).withColumn("trusted", F.lit(True))
+        # The first pass counts all documents, the others only their own trusted ones.
+        rows = source.join(F.broadcast(part), "id", "inner" if number else "left").select("text", "trusted")
+        counted = (rows.mapInArrow(count, "gram int, raw long, good long")
+                   .groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toArrow()
+        grams = counted["gram"].to_numpy()
+        frequency[1, grams] += counted["good"].to_numpy()
+        if number == 0:
+            frequency[0, grams] += counted["raw"].to_numpy()
     if not frequency[1].max() > 1:
         return np.zeros(GRAM_BUCKETS, np.float32)
     raw, good = np.log(frequency / frequency.sum(1, keepdims=True))
