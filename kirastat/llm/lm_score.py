@@ -29,7 +29,6 @@ OUTSIDE = CLASSES
 WINDOW = (-2, -1, 1, 2)
 HIDDEN = 24
 SLICE = 1 << 15
-TRAIN_EVERY = 8
 COUNT_FLUSH = 1 << 20
 
 SHAPES = [(len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, GROUPS), (GROUPS,),
@@ -104,19 +103,28 @@ def _hidden(model: list[np.ndarray], around: np.ndarray) -> np.ndarray:
     return np.tanh(total)
 
 
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
-    return ((g, order[cuts[g]:cuts[g + 1]]) for g in range(GROUPS) if cuts[g] < cuts[g + 1])
+def _by_group(group: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group that occurs in the sorted ``group``, with its rows."""
+    cuts = np.searchsorted(group, np.arange(GROUPS + 1))
+    return ((g, slice(cuts[g], cuts[g + 1])) for g in range(GROUPS) if cuts[g] < cuts[g + 1])
+
+
+def _within_group(model: list[np.ndarray], hidden: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Log-probabilities of the classes within each row's group; ``group`` is sorted."""
+    scores = model[5][group]
+    for g, rows in _by_group(group):
+        scores[rows] += hidden[rows] @ model[4][g]
+    return _log_softmax(scores)
 
 
 def log_probabilities(model: list[np.ndarray], word: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Logarithm of each word's probability given its neighbours."""
-    hidden = _hidden(model, around)
-    group, inner = word // GROUPS, word % GROUPS
-    found = _log_softmax(hidden @ model[2] + model[3])[np.arange(len(word)), group]
-    for g, rows in _by_group(group):
-        found[rows] += _log_softmax(hidden[rows] @ model[4][g] + model[5][g])[np.arange(len(rows)), inner[rows]]
+    order = np.argsort(word // GROUPS, kind="stable")
+    hidden, row = _hidden(model, around[order]), np.arange(len(word))
+    group, inner = word[order] // GROUPS, word[order] % GROUPS
+    found = np.empty(len(word), np.float32)
+    found[order] = (_log_softmax(hidden @ model[2] + model[3])[row, group]
+                    + _within_group(model, hidden, group)[row, inner])
     return found
 
 
@@ -124,6 +132,8 @@ def train_step(model: list[np.ndarray], squares: list[np.ndarray], word: np.ndar
                rate: float = 0.1) -> None:
     """One AdaGrad step on the negative log-probability of the hidden words."""
     n = len(word)
+    order = np.argsort(word // GROUPS, kind="stable")
+    word, around = word[order], around[order]
     hidden = _hidden(model, around)
     group, inner = word // GROUPS, word % GROUPS
     error = np.exp(_log_softmax(hidden @ model[2] + model[3]))
@@ -132,21 +142,21 @@ def train_step(model: list[np.ndarray], squares: list[np.ndarray], word: np.ndar
     gradient = [None, None, hidden.T @ error, error.sum(0), np.zeros(SHAPES[4], np.float32),
                 np.zeros(SHAPES[5], np.float32)]
     back = error @ model[2].T
+    own = np.exp(_within_group(model, hidden, group))
+    own[np.arange(n), inner] -= 1
+    own /= n
     for g, rows in _by_group(group):
-        own = np.exp(_log_softmax(hidden[rows] @ model[4][g] + model[5][g]))
-        own[np.arange(len(rows)), inner[rows]] -= 1
-        own /= n
-        gradient[4][g], gradient[5][g] = hidden[rows].T @ own, own.sum(0)
-        back[rows] += own @ model[4][g].T
+        gradient[4][g], gradient[5][g] = hidden[rows].T @ own[rows], own[rows].sum(0)
+        back[rows] += own[rows] @ model[4][g].T
     back *= 1 - hidden ** 2
     gradient[1] = back.sum(0)
     for k in range(1, len(model)):
         squares[k] += gradient[k] ** 2
         model[k] -= rate * gradient[k] / np.sqrt(squares[k] + 1e-8)
     for column in range(len(WINDOW)):
-        used, place = np.unique(around[:, column], return_inverse=True)
-        summed = np.zeros((len(used), HIDDEN), np.float32)
-        np.add.at(summed, place, back)
+        order = np.argsort(around[:, column])
+        used, first = np.unique(around[order, column], return_index=True)
+        summed = np.add.reduceat(back[order], first)
         squares[0][column][used] += summed ** 2
         model[0][column][used] -= rate * summed / np.sqrt(squares[0][column][used] + 1e-8)
 
@@ -154,7 +164,7 @@ def train_step(model: list[np.ndarray], squares: list[np.ndarray], word: np.ndar
 def train(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> list[np.ndarray]:
     """The mean of the models that all tasks learn from their documents.
 
-    Every document takes part. One word in ``TRAIN_EVERY`` is hidden and predicted.
+    Every word of every document is hidden once and predicted.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = new_model(), 0
@@ -163,8 +173,7 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> list[np.
             for _, chunk in text_chunks(batch.column(0)):
                 word = classes(chunk, frequent)
                 around = contexts(chunk, word)
-                hidden = np.arange(seen % TRAIN_EVERY, len(word), TRAIN_EVERY)
-                for part in np.array_split(hidden, max(1, len(hidden) // 1024)):
+                for part in np.array_split(np.arange(len(word)), max(1, len(word) // 1024)):
                     if len(part):
                         train_step(model, squares, word[part], around[part])
                 seen += len(word)
