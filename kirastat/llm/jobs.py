@@ -88,8 +88,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the corpus."""
     docs = _texts(spark, data_dir)
-    frequent = lm_score.frequent_words(docs)
-    return lm_score.score_likelihood(docs, lm_score.train(docs, frequent), frequent).drop("text")
+    counts = lm_score.word_counts(docs)
+    frequent = lm_score.frequent_words(counts)
+    return lm_score.score_likelihood(docs, lm_score.train(docs, frequent), frequent, counts).drop("text")
 
 
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ A small network predicts each word from two words on either side, with the word
 itself hidden. The sum of the words' log-probabilities is the document's
 pseudo-likelihood.
 
-The vocabulary holds the most frequent words of the whole corpus; other words
-share hashed classes. Every task trains the network on its own documents from
+The network predicts classes. Each of the most frequent words of the whole corpus
+has its own; other words share hashed classes, and a word's probability is that of
+its class times its share of the class's occurrences in the corpus. The counts of all
+words stay in a distributed table, which blocks of documents ask for their words. Every task trains the network on its own documents from
 the same start, and the corpus's model is the mean of all tasks' models, weighted
 by their words. Averages are taken slice by slice in a shuffle.
 """
@@ -20,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirastat.llm import blocks
 from kirastat.llm.textbatch import TextBatch, text_chunks
+from kirastat.session import work_root
 
 GROUPS = 64
 CLASSES = GROUPS * GROUPS
@@ -30,6 +34,8 @@ WINDOW = (-2, -1, 1, 2)
 HIDDEN = 24
 SLICE = 1 << 15
 COUNT_FLUSH = 1 << 20
+# Occurrences that all words unseen in the corpus have together in each shared class.
+UNSEEN = 0.5
 
 SHAPES = [(len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, GROUPS), (GROUPS,),
           (GROUPS, HIDDEN, GROUPS), (GROUPS, GROUPS)]
@@ -42,8 +48,8 @@ def new_model() -> list[np.ndarray]:
             for s in SHAPES]
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Hashes of the most frequent words over all documents, in the order of their rank."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word``, the hash of each word of all documents, and ``times``, how often it occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             waiting, size = [], 0
@@ -60,16 +66,20 @@ def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
         words, times = np.unique(np.concatenate(parts), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
-    top = (docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "word long, times long")
-           .groupBy("word").agg(F.sum("times").alias("times"))
-           .orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS))
+    work_root(docs.sparkSession)
+    return (docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "word long, times long")
+            .groupBy("word").agg(F.sum("times").alias("times")).checkpoint())
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, in the order of their rank."""
+    top = counts.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS)
     return np.array([r[0] for r in top.select("word").collect()], np.int64).view(np.uint64)
 
 
-def classes(chunk: TextBatch, frequent: np.ndarray) -> np.ndarray:
-    """Class of each word: its rank if it is frequent, else one of the hashed classes."""
+def classes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Class of each word hash: its rank if it is frequent, else one of the hashed classes."""
     order = np.argsort(frequent)
-    words = chunk.word_hashes
     rare = len(frequent) + (words >> np.uint64(32)).astype(np.int64) % (CLASSES - len(frequent))
     if not len(frequent):
         return rare
@@ -78,6 +88,21 @@ def classes(chunk: TextBatch, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[order][at] == words, order[at], rare) * 65 % CLASSES
 
 
+def class_totals(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How often the words of each class occur in the corpus."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES)
+        for batch in batches:
+            own = classes(batch.column(0).to_numpy().view(np.uint64), frequent)
+            total += np.bincount(own, batch.column(1).to_numpy(), CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(total)], ["class", "times"])
+
+    found = counts.mapInArrow(add, "class int, times double").groupBy("class").agg(F.sum("times").alias("times")).toArrow()
+    totals = np.zeros(CLASSES)
+    totals[found["class"].to_numpy()] = found["times"].to_numpy()
+    return totals
+
+
 def contexts(chunk: TextBatch, word: np.ndarray) -> np.ndarray:
     """Classes of the neighbours of each word; ``OUTSIDE`` beyond the document."""
     around = np.full((len(word), len(WINDOW)), OUTSIDE)
@@ -171,7 +196,7 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> list[np.
         squares = [np.zeros_like(x) for x in model]
         for batch in batches:
             for _, chunk in text_chunks(batch.column(0)):
-                word = classes(chunk, frequent)
+                word = classes(chunk.word_hashes, frequent)
                 around = contexts(chunk, word)
                 for part in np.array_split(np.arange(len(word)), max(1, len(word) // 1024)):
                     if len(part):
@@ -207,27 +232,70 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> list[np.
     return [x.reshape(s) for x, s in zip(np.split(flat, ends[:-1]), SHAPES)]
 
 
-def score_likelihood(docs: DataFrame, model: list[np.ndarray], frequent: np.ndarray,
+def score_likelihood(docs: DataFrame, model: list[np.ndarray], frequent: np.ndarray, counts: DataFrame,
                      text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (the sum) and ``mean_log_likelihood``.
 
-    Whole texts are scored, all words of them. A null or empty text has no
-    tokens, a sum of 0 and a null mean. Columns of those names are replaced.
+    ``counts`` are the corpus's word counts. Words that it lacks share ``UNSEEN``
+    occurrences in their class. Whole texts are scored, all words of them. A null or
+    empty text has no tokens, a sum of 0 and a null mean. Columns of those names are
+    replaced.
     """
     new = [("n_tokens", T.LongType()), ("log_likelihood", T.DoubleType()), ("mean_log_likelihood", T.DoubleType())]
     others = [c for c in docs.columns if c not in dict(new)]
     schema = T.StructType([*(docs.schema[c] for c in others), *(T.StructField(*x) for x in new)])
-    position = others.index(text)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, chunk in text_chunks(batch.column(position)):
-                word = classes(chunk, frequent)
-                found = log_probabilities(model, word, contexts(chunk, word)) if len(word) else np.zeros(0)
-                words = np.diff(chunk.word_bounds)
-                total = np.round(np.diff(np.concatenate([[0], np.cumsum(found, dtype=float)])[chunk.word_bounds]), 4)
-                mean = pa.array(np.round(total / np.maximum(words, 1), 6), mask=words == 0)
-                yield pa.RecordBatch.from_arrays([*batch.slice(row, chunk.rows).columns,
-                                                  pa.array(words, pa.int64()), pa.array(total), mean], schema.names)
-
-    return docs.select(*(F.col(f"`{c}`") for c in others)).mapInArrow(run, schema)
+    names = [f"c{k}" for k in range(len(others))]
+    own_text = names[others.index(text)]
+    plain = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in zip(others, names)))
+    count = blocks.block_count(plain, own_text)
+    keys = [x.name for x in plain.schema if isinstance(x.dataType, T.AtomicType)]
+    dealt = plain.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
+    totals, alone = class_totals(counts, frequent), np.sort(frequent)
+
+    def shared_words(table: pa.Table) -> np.ndarray:
+        """Sorted distinct words of a block that share their class with others."""
+        found = np.unique(np.concatenate([np.unique(chunk.word_hashes) for _, chunk in text_chunks(table[own_text])]))
+        return found[~blocks.is_in(found, alone)]
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        return blocks.hash_requests(key[0].as_py(), shared_words(table), count, "uint64")
+
+    def answer(requests: pa.Table, known: pa.Table) -> pa.Table:
+        words, times = known["word"].to_numpy().view(np.uint64), known["times"].to_numpy()
+        order = np.argsort(words)
+        words, times = words[order], times[order]
+        payloads = []
+        for payload in requests["payload"].to_pylist():
+            asked = np.frombuffer(payload, np.uint64)
+            seen = blocks.is_in(asked, words)
+            found = np.full(len(asked), UNSEEN, np.float32)
+            found[seen] = times[np.searchsorted(words, asked[seen])]
+            payloads.append(found.tobytes())
+        return pa.table({"block": requests["block"], "bucket": requests["bucket"],
+                         "payload": pa.array(payloads, pa.binary())})
+
+    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
+        shared = shared_words(table)
+        cuts, times = blocks.bucket_cuts(shared, count), np.zeros(len(shared))
+        for bucket, payload in zip(replies["bucket"].to_pylist(), replies["payload"].to_pylist()):
+            times[cuts[bucket]:cuts[bucket + 1]] = np.frombuffer(payload, np.float32)
+        shares = np.log(times / (totals[classes(shared, frequent)] + UNSEEN))
+        n_words, sums = [], []
+        for _, chunk in text_chunks(table[own_text]):
+            word = classes(chunk.word_hashes, frequent)
+            found = log_probabilities(model, word, contexts(chunk, word)).astype(float)
+            rows = np.flatnonzero(blocks.is_in(chunk.word_hashes, shared))
+            found[rows] += shares[np.searchsorted(shared, chunk.word_hashes[rows])]
+            n_words.append(np.diff(chunk.word_bounds))
+            sums.append(np.diff(np.concatenate([[0], np.cumsum(found)])[chunk.word_bounds]))
+        words, total = np.concatenate(n_words), np.round(np.concatenate(sums), 4)
+        mean = pa.array(np.round(total / np.maximum(words, 1), 6), mask=words == 0)
+        return pa.Table.from_arrays([*(table[name] for name in names), pa.array(words, pa.int64()), pa.array(total), mean],
+                                    schema.names)
+
+    by_block = dealt.groupBy("block")
+    bucket = F.shiftright(F.shiftrightunsigned("word", 32) * count, 32).cast("int")
+    replies = (by_block.applyInArrow(ask, blocks.REQUEST).groupBy("bucket")
+               .cogroup(counts.withColumn("bucket", bucket).groupBy("bucket"))
+               .applyInArrow(answer, "block int, bucket int, payload binary"))
+    return by_block.cogroup(replies.groupBy("block")).applyInArrow(score, schema)
