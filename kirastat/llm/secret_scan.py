@@ -3,7 +3,8 @@
 Three kinds are known by their shape. Other long strings of mixed letters and
 digits are candidates only. For the hash of every candidate value, the whole corpus
 is asked in how many repositories and by how many owners it is used. A value that
-few owners have looks live; one that many have is an example from a manual.
+few owners have in few repositories looks live; one that many owners have, or that
+stands in many repositories, is an example from a manual.
 Only DataFrame functions are used.
 """
 
@@ -23,6 +24,7 @@ KINDS = [
 # A whole run of these characters, with a letter and a digit in it.
 OTHER = ("other", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Za-z\s]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
 FEW_OWNERS = 2
+FEW_REPOSITORIES = 10
 MARK = "[SECRET]"
 
 
@@ -62,10 +64,11 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     """All spans of secrets in every document.
 
     Returns one row per input row: ``doc_id``; ``text_md5``; ``spans``, an array of ``start``,
-    ``end`` (exclusive, in characters), ``kind`` and ``live``, by start and then
-    kind. The three known kinds are always there. A candidate of kind ``other``
-    is there if at most ``FEW_OWNERS`` owners use its value and it does not touch
-    a span of a known kind. ``live`` says the same of any span's value.
+    ``end`` (exclusive, in characters), ``kind``, ``live`` and ``repositories``, by
+    start and then kind. The three known kinds are always there. A candidate of kind
+    ``other`` is there if at most ``FEW_OWNERS`` owners use its value, in at most
+    ``FEW_REPOSITORIES`` repositories, and it does not touch a span of a known kind.
+    ``live`` says the same of any span's value; ``repositories`` is in how many it is.
 
     Whole texts are searched; a null text counts as empty. A null owner or
     repository counts as one more. Further columns are ignored.
@@ -86,13 +89,15 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     owners = (candidates.groupBy(F.col("span.value").alias("value"), "owner", "repository").agg(F.lit(1))
               .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = owners.select("value", (F.col("owners") <= FEW_OWNERS).alias("live"))
+    few = (F.col("owners") <= FEW_OWNERS) & (F.col("repositories") <= FEW_REPOSITORIES)
+    live = owners.select("value", few.alias("live"), "repositories")
     judged = (candidates.select("row", "span", F.col("span.value").alias("value")).join(live, "value")
               .filter((F.col("span.kind") != "other") | F.col("live"))
-              .groupBy("row").agg(F.collect_list(F.struct("span.start", "span.ord", "span.end", "span.kind", "live")).alias("spans")))
+              .groupBy("row").agg(F.collect_list(F.struct("span.start", "span.ord", "span.end", "span.kind", "live", "repositories")).alias("spans")))
     ordered = F.transform(F.array_sort("spans"), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"),
-                                                                    x["kind"].alias("kind"), x["live"].alias("live")))
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, kind: string, live: boolean>>)")
+                                                                    x["kind"].alias("kind"), x["live"].alias("live"),
+                                                                    x["repositories"].alias("repositories")))
+    empty = F.expr("cast(array() as array<struct<start: int, end: int, kind: string, live: boolean, repositories: bigint>>)")
     return (rows.select("row", "doc_id", "text_md5").join(judged, "row", "left")
             .select("doc_id", "text_md5", F.coalesce(ordered, empty).alias("spans")))
 
