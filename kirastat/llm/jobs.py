@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirastat.llm import (byte_bpe, decontaminate, jaccard_join, lm_score, phrase_dedup, quality_model, quality_rules,
-                          secret_scan, suffix_dedup, url_filter)
+from kirastat.llm import (byte_bpe, decontaminate, jaccard_join, lm_score, main_text, periodic_runs, phrase_dedup,
+                          quality_model, quality_rules, ranked_search, secret_scan, suffix_dedup, url_filter)
 from kirastat.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -102,3 +102,28 @@ def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and the like."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests."""
+    runs = periodic_runs.find_periodic_runs(docs)
+    # Fractions are compared crosswise, in whole numbers; the earlier run stays on a tie.
+    better = lambda best, x: F.when(best.isNull() | (x["length"] * best["period"] > best["length"] * x["period"]), x).otherwise(best)
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    none = F.lit(None).cast(periodic_runs.RUN)
+    return (runs.withColumn("most", F.aggregate("runs", none, better))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))

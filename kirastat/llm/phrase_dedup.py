@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kirastat.llm import blocks
-from kirastat.llm.textbatch import TextBatch, running_sums, sliding, text_chunks, window_hashes
+from kirastat.llm.textbatch import TextBatch, kept_text, running_sums, sliding, text_chunks, window_hashes
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
@@ -55,24 +55,6 @@ def _factor_windows(chunk: TextBatch, window: int, known: np.ndarray) -> tuple[n
     return starts, window_hashes(sums, window)[starts]
 
 
-def _kept_text(chunk: TextBatch, removed: np.ndarray) -> pa.Array:
-    """The words that stay, joined by single spaces, row by row."""
-    stay = np.flatnonzero(~removed)
-    row = np.searchsorted(chunk.word_bounds, stay, "right") - 1
-    joined = np.zeros(len(stay), bool)
-    joined[:-1] = row[:-1] == row[1:]
-    starts, ends = chunk.starts[stay], chunk.ends[stay]
-    data = chunk.data.copy()
-    data[ends[joined]] = 0x20
-    change = np.zeros(len(data) + 2, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends + joined, -1)
-    keep = np.cumsum(change[:len(data)]) > 0
-    before = np.concatenate([[0], np.cumsum(keep)])
-    offsets = before[chunk.bounds].astype(np.int32)
-    return pa.StringArray.from_buffers(chunk.rows, pa.py_buffer(offsets), pa.py_buffer(data[keep]))
-
-
 def remove_repeated_phrases(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             window: int = 35) -> DataFrame:
     """Drop every word in a window of ``window`` words that also starts elsewhere.
@@ -118,7 +100,7 @@ def remove_repeated_phrases(docs: DataFrame, doc_id: str = "doc_id", text: str =
             before = np.concatenate([[0], np.cumsum(gone)])
             words.append(np.diff(chunk.word_bounds))
             removed.append(np.diff(before[chunk.word_bounds]))
-            kept.append(_kept_text(chunk, gone))
+            kept.append(kept_text(chunk, gone))
         return pa.table({"doc_id": table["doc_id"], "n_words": np.concatenate(words).astype(np.int64),
                          "n_removed": np.concatenate(removed).astype(np.int64),
                          "kept_text": pa.chunked_array(kept, pa.string())})
