@@ -14,7 +14,6 @@ import os
 import time
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -30,7 +29,7 @@ from kirastat.sources.tables import latest_table, path_exists, write_table
 
 SEED = 42
 FOLDS = [1, 2, 3, 4, 5]
-PARALLELISM = 5
+TRIALS_AT_ONCE = 25
 
 
 @dataclass
@@ -40,6 +39,7 @@ class ModellingData:
     features: list[str]       # feature names in table order
     vocabularies: dict[str, list[str]]
     assembled: DataFrame      # row_id, fold, label, features (cached)
+    exclusive: list[list[int]]  # places of features of which at most one is set
 
 
 def modelling_data(spark: SparkSession, data_dir: str) -> ModellingData:
@@ -57,12 +57,8 @@ def modelling_data(spark: SparkSession, data_dir: str) -> ModellingData:
     features = models.feature_columns(engineered, vocab.LOG_TARGET, exclude=["row_id"])
     assembled = models.assemble(train, vocab.LOG_TARGET, features, keep=["row_id", "fold"], vocabularies=vocabularies)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-    return ModellingData(train, test, features, vocabularies, assembled)
-
-
-def _cv_table(data: ModellingData, estimators: dict) -> DataFrame:
-    preds = models.fold_predictions(data.assembled, estimators, FOLDS, parallelism=PARALLELISM)
-    return models.fold_metrics(preds)
+    return ModellingData(train, test, features, vocabularies, assembled,
+                         models.exclusive_indicators(features, vocabularies))
 
 
 def random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,22 +68,25 @@ def random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     importances of the forest refitted on all training rows.
     """
     data = modelling_data(spark, data_dir)
-    metrics = write_table(_cv_table(data, {"forest": models.forest()}), dataset_folder(spark, data_dir, "cv_forest"))
+    fits = models.fold_fits({"forest": models.forest()}, FOLDS) + [models.Fit("all", models.forest())]
+    trained = write_table(models.train(data.assembled, fits, data.exclusive), dataset_folder(spark, data_dir, "forest_fits"))
+    metrics = write_table(models.fold_metrics(models.left_out_predictions(trained, fits)),
+                          dataset_folder(spark, data_dir, "cv_forest"))
     summary = evaluate.cv_summary(metrics.withColumn("trial", F.lit(1)), keys=["model", "trial"])
     write_table(summary, dataset_folder(spark, data_dir, "cv_forest_summary"))
-    write_table(_importance_table(spark, data), dataset_folder(spark, data_dir, "forest_importance"))
+    write_table(_importance_table(trained, data, len(FOLDS)), dataset_folder(spark, data_dir, "forest_importance"))
     return metrics.orderBy("model", "fold")
 
 
-def _importance_table(spark: SparkSession, data: ModellingData) -> DataFrame:
-    model = models.forest().fit(data.assembled)
-    rows = models.feature_importance(model, data.features, 15)
-    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+def _importance_table(trained: DataFrame, data: ModellingData, fit: int) -> DataFrame:
+    rows = models.feature_importance(trained, data.features, fit, 15)
+    return trained.sparkSession.createDataFrame(rows, "rank int, feature string, importance double")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 impurity importances of the forest fitted on the whole training split."""
-    return _importance_table(spark, modelling_data(spark, data_dir))
+    data = modelling_data(spark, data_dir)
+    return _importance_table(models.train(data.assembled, [models.Fit("all", models.forest())], data.exclusive), data, 0)
 
 
 def boosting_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,8 @@ def boosting_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     The leaderboard of presets by mean fold RMSE is written beside it.
     """
     data = modelling_data(spark, data_dir)
-    metrics = write_table(_cv_table(data, models.boosting_presets()), dataset_folder(spark, data_dir, "cv_boosting"))
+    metrics = write_table(models.cross_validate(data.assembled, models.boosting_presets(), FOLDS, data.exclusive),
+                          dataset_folder(spark, data_dir, "cv_boosting"))
     summary = evaluate.cv_summary(metrics.withColumn("study", F.lit("baselines")).withColumn("trial", F.lit(1)))
     write_table(evaluate.model_leaderboard(summary), dataset_folder(spark, data_dir, "boosting_leaderboard"))
     return metrics.orderBy(evaluate.model_rank(F.col("model")), "fold")
@@ -105,31 +105,23 @@ def boosting_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 75) -> DataFrame:
     """Seeded random search over seven boosting settings, scored by five-fold RMSE.
 
-    MLlib has no L2 leaf penalty, so the drawn ``l2_leaf_reg`` is recorded but
-    does not change the fit. The trial history and the best trial are written
-    beside the trial table.
+    The trial history and the best trial are written beside the trial table.
     """
     data = modelling_data(spark, data_dir)
     trials = models.draw_trials(n_trials, SEED)
     folder = dataset_folder(spark, data_dir, "tuning_folds", _fingerprint(data.assembled))
 
-    def trial_path(t: dict) -> str:
-        settings = hashlib.sha1(json.dumps(t, sort_keys=True).encode()).hexdigest()[:12]
-        return os.path.join(folder, f"{t['trial']}-{settings}")
-
-    def run_trial(t: dict):
-        def run():
-            path = trial_path(t)
-            if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-                m = models.cross_validate(data.assembled, {str(t["trial"]): models.trial_estimator(t)}, FOLDS,
-                                          parallelism=1)
-                m.write.mode("overwrite").parquet(path)
-        return run
-
-    # Trials run PARALLELISM at a time; each is written as soon as its five
-    # folds are scored, so a rerun after a stop scores only what is missing.
-    models.run_parallel([run_trial(t) for t in trials], PARALLELISM)
-    metrics = spark.read.parquet(*map(trial_path, trials))
+    def batch_path(batch: list[dict]) -> str:
+        return os.path.join(folder, hashlib.sha1(json.dumps(batch, sort_keys=True).encode()).hexdigest()[:16])
+
+    # Trials are scored some at a time and written, so a rerun after a stop scores only what is missing.
+    batches = [trials[k:k + TRIALS_AT_ONCE] for k in range(0, len(trials), TRIALS_AT_ONCE)]
+    for batch in batches:
+        if not path_exists(spark, os.path.join(batch_path(batch), "_SUCCESS")):
+            settings = {str(t["trial"]): models.trial_setting(t) for t in batch}
+            scored = models.cross_validate(data.assembled, settings, FOLDS, data.exclusive)
+            scored.write.mode("overwrite").parquet(batch_path(batch))
+    metrics = spark.read.parquet(*map(batch_path, batches))
     per_trial = metrics.groupBy("model").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"))
     params = spark.createDataFrame(
         [(t["trial"], t["iterations"], t["learning_rate"], t["depth"], t["subsample"], t["colsample"],
@@ -173,14 +165,16 @@ def oof_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned preset refitted on all training rows with its feature order.
     """
     data = modelling_data(spark, data_dir)
-    preds = models.oof_predict(data.assembled, models.tuned(), FOLDS, parallelism=PARALLELISM)
+    fits = models.fold_fits({"tuned": models.tuned()}, FOLDS) + [models.Fit("all", models.tuned())]
+    trained = write_table(models.train(data.assembled, fits, data.exclusive), dataset_folder(spark, data_dir, "tuned_fits"))
+    preds = models.left_out_predictions(trained, fits)
     oof = write_table(preds.select("row_id", "fold", F.col(models.LABEL).alias("y_true"),
                                    F.col("prediction").alias("y_pred_oof")),
                       dataset_folder(spark, data_dir, "oof"))
     pooled = evaluate.regression_metrics(oof, "y_true", "y_pred_oof")
     write_table(pooled, dataset_folder(spark, data_dir, "oof_metrics"))
-    model = models.fit_pipeline(data.train, vocab.LOG_TARGET, data.features, models.tuned(), data.vocabularies)
-    save_model(spark, data_dir, "evaluation", model)
+    packed = trained.filter((F.col("fit") == len(FOLDS)) & F.col("model").isNotNull()).first()["model"]
+    save_model(spark, data_dir, "evaluation", models.as_pipeline(packed, data.features, data.vocabularies))
     return oof
 
 

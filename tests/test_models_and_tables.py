@@ -84,7 +84,7 @@ def table(spark):
 def test_folds_are_predicted_by_models_that_beat_the_mean(spark, table):
     rows = models.assemble(table, "y", ["a", "b"], keep=["row_id", "fold"]).cache()
     assert rows.filter("row_id = 0").first().features[0] == models.MISSING_FILL
-    small = {"forest": models.forest(numTrees=5, maxDepth=4), "boosted": models.boosted(5, 0.5, 3)}
+    small = {"forest": models.forest(trees=5, depth=4), "boosted": models.boosted(5, 0.5, 3)}
     predicted = models.fold_predictions(rows, small, [1, 2, 3, 4, 5])
     assert predicted.select("model", "row_id").distinct().count() == predicted.count() == 800
     mean = {r.fold: r.rmse for r in models.mean_predictor_rmse(rows, [1, 2, 3, 4, 5]).collect()}
@@ -93,7 +93,8 @@ def test_folds_are_predicted_by_models_that_beat_the_mean(spark, table):
 
 def test_importances_sum_to_one_and_rank_the_feature_that_matters(table):
     rows = models.assemble(table, "y", ["a", "b"], keep=["row_id"])
-    ranked = models.feature_importance(models.forest(numTrees=5, maxDepth=4).fit(rows), ["a", "b"])
+    trained = models.train(rows, [models.Fit("all", models.forest(trees=5, depth=4))])
+    ranked = models.feature_importance(trained, ["a", "b"])
     assert [r[:2] for r in ranked] == [(1, "a"), (2, "b")] and abs(sum(r[2] for r in ranked) - 1) < 1e-9
 
 
@@ -112,10 +113,6 @@ def test_trials_repeat_and_stay_in_range():
     assert all(low <= t[name] <= high for t in trials for name, (_, low, high) in models.SEARCH_SPACE.items())
 
 
-def test_tree_memory_is_the_same_on_every_machine():
-    assert models.randomised().getMaxMemoryInMB() == models.boosted(1, 0.1, 1).getMaxMemoryInMB() == models.NODE_MEMORY_MB
-
-
 def test_splits_are_joined_by_column_name(spark):
     one, other = spark.createDataFrame([(1, "x")], "a int, b string"), spark.createDataFrame([("x", 1)], "b string, a int")
     assert [tuple(r) for r in split.union_splits(one, other).select("a", "b").collect()] == [(1, "x"), (1, "x")]
