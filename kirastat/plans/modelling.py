@@ -173,8 +173,7 @@ def oof_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
                       dataset_folder(spark, data_dir, "oof"))
     pooled = evaluate.regression_metrics(oof, "y_true", "y_pred_oof")
     write_table(pooled, dataset_folder(spark, data_dir, "oof_metrics"))
-    packed = trained.filter((F.col("fit") == len(FOLDS)) & F.col("model").isNotNull()).first()["model"]
-    save_model(spark, data_dir, "evaluation", models.as_pipeline(packed, data.features, data.vocabularies))
+    save_model(spark, data_dir, "evaluation", models.as_pipeline(trained, len(FOLDS), data.features, data.vocabularies))
     return oof
 
 
