@@ -189,9 +189,9 @@ def encode_texts(docs: DataFrame, ranks, text: str = "text", ids: str = "ids") -
     """Replace ``text`` by ``ids``, the token ids of the whole text, without special tokens.
 
     ``ranks`` comes from ``read_rank_file``. All rows and other columns stay.
-    A null or empty text has no tokens.
+    A null or empty text has no tokens. A column of the new name is replaced.
     """
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, ids)]
     schema = T.StructType([*(docs.schema[c] for c in others), T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +209,11 @@ def encode_texts(docs: DataFrame, ranks, text: str = "text", ids: str = "ids") -
 
 
 def decode_ids(encoded: DataFrame, ranks, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add ``decoded``, the bytes of the tokens in ``ids``; null and no ids give no bytes."""
+    """Add ``decoded``, the bytes of the tokens in ``ids``; null and no ids give no bytes.
+
+    A column of that name is replaced.
+    """
+    encoded = encoded.drop(decoded)
     schema = T.StructType([*encoded.schema, T.StructField(decoded, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

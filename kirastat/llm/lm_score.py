@@ -7,13 +7,15 @@ pseudo-likelihood.
 The network predicts classes. Each of the most frequent words of the whole corpus
 has its own; other words share hashed classes, and a word's probability is that of
 its class times its share of the class's occurrences in the corpus. The counts of all
-words stay in a distributed table, which blocks of documents ask for their words. Every task trains the network on its own documents from
-the same start, and the corpus's model is the mean of all tasks' models, weighted
-by their words. Averages are taken slice by slice in a shuffle.
+words stay in a distributed table, which blocks of documents ask for their words.
+Documents are dealt into training blocks by their content. The network is trained on
+each block from the same start, and the corpus's model is the mean of all blocks'
+models, weighted by their words. Averages are taken slice by slice in a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,8 @@ WINDOW = (-2, -1, 1, 2)
 HIDDEN = 24
 SLICE = 1 << 15
 COUNT_FLUSH = 1 << 20
+STEP_WORDS = 1 << 13
+RATE = 0.2
 # Occurrences that all words unseen in the corpus have together in each shared class.
 UNSEEN = 0.5
 
@@ -154,7 +158,7 @@ def log_probabilities(model: list[np.ndarray], word: np.ndarray, around: np.ndar
 
 
 def train_step(model: list[np.ndarray], squares: list[np.ndarray], word: np.ndarray, around: np.ndarray,
-               rate: float = 0.1) -> None:
+               rate: float = RATE) -> None:
     """One AdaGrad step on the negative log-probability of the hidden words."""
     n = len(word)
     order = np.argsort(word // GROUPS, kind="stable")
@@ -187,27 +191,25 @@ def train_step(model: list[np.ndarray], squares: list[np.ndarray], word: np.ndar
 
 
 def train(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> list[np.ndarray]:
-    """The mean of the models that all tasks learn from their documents.
+    """The mean of the models learned from all blocks of documents.
 
-    Every word of every document is hidden once and predicted.
+    Every word of every document is hidden once and predicted. Blocks and the order in them
+    follow from the rows alone, so the model is the same however they are partitioned.
     """
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(table: pa.Table) -> pa.Table:
         model, seen = new_model(), 0
         squares = [np.zeros_like(x) for x in model]
-        for batch in batches:
-            for _, chunk in text_chunks(batch.column(0)):
-                word = classes(chunk.word_hashes, frequent)
-                around = contexts(chunk, word)
-                for part in np.array_split(np.arange(len(word)), max(1, len(word) // 1024)):
-                    if len(part):
-                        train_step(model, squares, word[part], around[part])
-                seen += len(word)
-        if seen:
-            flat = np.concatenate([x.ravel() for x in model])
-            parts = [flat[i:i + SLICE] for i in range(0, len(flat), SLICE)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64()),
-                 pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "words", "values"])
+        for _, chunk in text_chunks(table.sort_by("place")["text"]):
+            word = classes(chunk.word_hashes, frequent)
+            around = contexts(chunk, word)
+            for part in np.array_split(np.arange(len(word)), max(1, len(word) // STEP_WORDS)):
+                if len(part):
+                    train_step(model, squares, word[part], around[part])
+            seen += len(word)
+        flat = np.concatenate([x.ravel() for x in model])
+        parts = [flat[i:i + SLICE] for i in range(0, len(flat), SLICE)] if seen else []
+        return pa.table({"slice": pa.array(range(len(parts)), pa.int32()), "words": pa.array([seen] * len(parts), pa.int64()),
+                         "values": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     def average(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Running sums, so that one task holds one model per slice, however many there are."""
@@ -223,7 +225,12 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> list[np.
             ["slice", "words", "values"])
 
     schema = "slice int, words long, values binary"
-    means = (docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(learn, schema)
+    own = F.col(f"`{text}`").cast("string")
+    size = docs.agg(F.sum(F.octet_length(own))).first()[0] or 0
+    keys = [F.col(f"`{x.name}`") for x in docs.schema if isinstance(x.dataType, T.AtomicType)]
+    placed = docs.select(own.alias("text"), F.xxhash64(*keys).alias("place"))
+    block = F.pmod("place", F.lit(max(1, math.ceil(size / blocks.BLOCK_BYTES))))
+    means = (placed.groupBy(block.alias("block")).applyInArrow(learn, schema)
              .repartition("slice").mapInArrow(average, schema).orderBy("slice").toArrow())
     if not means.num_rows:
         return new_model()
@@ -283,7 +290,9 @@ def score_likelihood(docs: DataFrame, model: list[np.ndarray], frequent: np.ndar
         n_words, sums = [], []
         for _, chunk in text_chunks(table[own_text]):
             word = classes(chunk.word_hashes, frequent)
-            found = log_probabilities(model, word, contexts(chunk, word)).astype(float)
+            around = contexts(chunk, word)
+            found = np.concatenate([np.zeros(0), *(log_probabilities(model, word[i:i + STEP_WORDS], around[i:i + STEP_WORDS])
+                                                   for i in range(0, len(word), STEP_WORDS))])
             rows = np.flatnonzero(blocks.is_in(chunk.word_hashes, shared))
             found[rows] += shares[np.searchsorted(shared, chunk.word_hashes[rows])]
             n_words.append(np.diff(chunk.word_bounds))

@@ -22,7 +22,7 @@ KINDS = [
     ("hex", r"[0-9a-f]+", 0, 16),
 ]
 # A whole run of these characters, with a letter and a digit in it.
-OTHER = ("other", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Za-z\s]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
+OTHER = ("other", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
 FEW_OWNERS = 2
 FEW_REPOSITORIES = 10
 MARK = "[SECRET]"
