@@ -20,19 +20,22 @@ from kirastat.session import work_root
 from kirastat.sources.tables import read_table
 
 
-def _with_digest(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("own_md5", F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column, so that none of its own can clash, with its id and a digest of its text."""
+    digest = F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), F.col("doc_id").alias("own_id"),
+                       digest.alias("own_md5"))
 
 
-def _same_document(docs: DataFrame, other: DataFrame):
-    return docs["doc_id"].eqNullSafe(other["own_id"]) & (docs["own_md5"] == other["text_md5"])
+def _same_document(other: DataFrame):
+    return F.col("own_id").eqNullSafe(other["doc_id"]) & (F.col("own_md5") == other["text_md5"])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     own = docs.select("doc_id", "text")
     ratios = quality_rules.gram_ratios(own, jobs.trusted_documents(spark, data_dir))
-    everything = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    everything = _packed(docs).select("document", "document.text")
     return quality_rules.judge_quality(everything, ratios).filter("kept").select("document.*")
 
 
@@ -41,40 +44,39 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     classes = jaccard_join.near_duplicate_classes(docs.withColumn("text", F.coalesce("text", F.lit(""))))
     first = (classes.groupBy(F.coalesce("class_text", "text_md5").alias("class"))
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_md5")).alias("x"))
-             .select(F.col("x.doc_id").alias("own_id"), "x.text_md5"))
-    marked = _with_digest(docs)
-    return (marked.join(first, _same_document(marked, first)).dropDuplicates(["own_id", "own_md5"])
-            .select(*(marked[c] for c in docs.columns)))
+             .select("x.doc_id", "x.text_md5"))
+    return (_packed(docs).join(first, _same_document(first)).dropDuplicates(["own_id", "own_md5"])
+            .select("document.*"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    marked = _with_digest(docs)
-    named = marked.select(F.struct("doc_id", "own_md5").alias("doc_id"), "text")
+    packed = _packed(docs)
+    named = packed.select(F.struct("own_id", "own_md5").alias("doc_id"), "document.text")
     leaks = (decontaminate.find_leaks(named, read_table(spark, data_dir, "benchmark"))
-             .select(F.col("doc_id.doc_id").alias("own_id"), F.col("doc_id.own_md5").alias("text_md5")).distinct())
-    return marked.join(leaks, _same_document(marked, leaks), "left_anti").select(*docs.columns)
+             .select(F.col("doc_id.own_id").alias("doc_id"), F.col("doc_id.own_md5").alias("text_md5")).distinct())
+    return packed.join(leaks, _same_document(leaks), "left_anti").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets by a mark; ``n_chars``, where there is one, follows the text."""
-    found = (secret_scan.find_secrets(docs).filter("size(spans) > 0").dropDuplicates(["doc_id", "text_md5"])
-             .withColumnRenamed("doc_id", "own_id"))
-    marked = _with_digest(docs)
-    clean = marked.join(found, _same_document(marked, found), "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans"))))
+    """Replace secrets by a mark; ``n_chars``, where there is one, follows the text.
+
+    Values of the known kinds go even if they look like copied examples.
+    """
+    found = secret_scan.find_secrets(docs).filter("size(spans) > 0").dropDuplicates(["doc_id", "text_md5"])
+    clean = secret_scan.redact(F.col("document.text"), F.col("spans"))
+    changed = F.col("document").withField("text", clean)
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(length))
-    return clean.select(*docs.columns)
+        changed = changed.withField("n_chars", F.length(clean).cast(docs.schema["n_chars"].dataType))
+    return (_packed(docs).join(found, _same_document(found), "left")
+            .select(F.when(F.col("spans").isNull(), F.col("document")).otherwise(changed).alias("document")).select("document.*"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``ids``, and take ``text`` from decoding them, which gives the same text."""
     ranks = jobs.tokenizer_ranks(spark)
-    encoded = byte_bpe.encode_texts(docs.drop("ids", "decoded"), ranks)
-    decoded = byte_bpe.decode_ids(encoded, ranks)
-    return decoded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
+    encoded = byte_bpe.encode_texts(docs, ranks)
+    return byte_bpe.decode_ids(encoded, ranks, decoded="text").withColumn("text", F.decode("text", "UTF-8"))
 
 
 STAGES = [
