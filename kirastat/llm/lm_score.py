@@ -37,6 +37,7 @@ HIDDEN = 24
 SLICE = 1 << 15
 COUNT_FLUSH = 1 << 20
 STEP_WORDS = 1 << 13
+PIECE = 128
 RATE = 0.2
 # Occurrences that all words unseen in the corpus have together in each shared class.
 UNSEEN = 0.5
@@ -119,6 +120,25 @@ def contexts(chunk: TextBatch, word: np.ndarray) -> np.ndarray:
     return around
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` in pieces so small that each is one thread's work.
+
+    Tasks share the cores already; threads within them would mostly wait for each other.
+    """
+    whole = len(rows) // PIECE * PIECE
+    out = np.empty((len(rows), matrix.shape[1]), rows.dtype)
+    np.matmul(rows[:whole].reshape(-1, PIECE, rows.shape[1]), matrix, out=out[:whole].reshape(-1, PIECE, matrix.shape[1]))
+    np.matmul(rows[whole:], matrix, out=out[whole:])
+    return out
+
+
+def _summed_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``one.T @ other`` in such pieces."""
+    whole = len(one) // PIECE * PIECE
+    pieces = one[:whole].reshape(-1, PIECE, one.shape[1]).transpose(0, 2, 1) @ other[:whole].reshape(-1, PIECE, other.shape[1])
+    return pieces.sum(0) + one[whole:].T @ other[whole:]
+
+
 def _log_softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(1, keepdims=True)
     x -= np.log(np.exp(x).sum(1, keepdims=True))
@@ -142,7 +162,7 @@ def _within_group(model: list[np.ndarray], hidden: np.ndarray, group: np.ndarray
     """Log-probabilities of the classes within each row's group; ``group`` is sorted."""
     scores = model[5][group]
     for g, rows in _by_group(group):
-        scores[rows] += hidden[rows] @ model[4][g]
+        scores[rows] += _times(hidden[rows], model[4][g])
     return _log_softmax(scores)
 
 
@@ -152,7 +172,7 @@ def log_probabilities(model: list[np.ndarray], word: np.ndarray, around: np.ndar
     hidden, row = _hidden(model, around[order]), np.arange(len(word))
     group, inner = word[order] // GROUPS, word[order] % GROUPS
     found = np.empty(len(word), np.float32)
-    found[order] = (_log_softmax(hidden @ model[2] + model[3])[row, group]
+    found[order] = (_log_softmax(_times(hidden, model[2]) + model[3])[row, group]
                     + _within_group(model, hidden, group)[row, inner])
     return found
 
@@ -165,18 +185,18 @@ def train_step(model: list[np.ndarray], squares: list[np.ndarray], word: np.ndar
     word, around = word[order], around[order]
     hidden = _hidden(model, around)
     group, inner = word // GROUPS, word % GROUPS
-    error = np.exp(_log_softmax(hidden @ model[2] + model[3]))
+    error = np.exp(_log_softmax(_times(hidden, model[2]) + model[3]))
     error[np.arange(n), group] -= 1
     error /= n
-    gradient = [None, None, hidden.T @ error, error.sum(0), np.zeros(SHAPES[4], np.float32),
+    gradient = [None, None, _summed_products(hidden, error), error.sum(0), np.zeros(SHAPES[4], np.float32),
                 np.zeros(SHAPES[5], np.float32)]
-    back = error @ model[2].T
+    back = _times(error, model[2].T)
     own = np.exp(_within_group(model, hidden, group))
     own[np.arange(n), inner] -= 1
     own /= n
     for g, rows in _by_group(group):
-        gradient[4][g], gradient[5][g] = hidden[rows].T @ own[rows], own[rows].sum(0)
-        back[rows] += own[rows] @ model[4][g].T
+        gradient[4][g], gradient[5][g] = _summed_products(hidden[rows], own[rows]), own[rows].sum(0)
+        back[rows] += _times(own[rows], model[4][g].T)
     back *= 1 - hidden ** 2
     gradient[1] = back.sum(0)
     for k in range(1, len(model)):
