@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kirastat.functions import vocab
 from kirastat.operators import encode, models, score, split, target
-from kirastat.plans import cleaning, modelling
+from kirastat.plans import cleaning, modelling, splitting
 from kirastat.session import dataset_folder
 from kirastat.sources.csv_files import read_listings_csv, write_listings_csv
 from kirastat.sources.tables import latest_table, read_table, write_table
@@ -113,6 +113,15 @@ def test_trials_repeat_and_stay_in_range():
     assert all(low <= t[name] <= high for t in trials for name, (_, low, high) in models.SEARCH_SPACE.items())
 
 
+def test_split_sizes_are_written_with_the_split(spark):
+    folder = data_dir("sf0.001")
+    sizes = {r["split"]: r["count"] for r in splitting.split_train_test(spark, folder).groupBy("split").count().collect()}
+    total = latest_table(spark, dataset_folder(spark, folder, "split_totals")).first()
+    n = sizes["train"] + sizes["test"]
+    assert tuple(total)[:3] == (sizes["train"], sizes["test"], n) and abs(total.train_pct - 100 * sizes["train"] / n) < 1e-9
+    assert tuple(split.split_totals(spark.createDataFrame([], "split string")).first()) == (0, 0, 0, None, None)
+
+
 def test_splits_are_joined_by_column_name(spark):
     one, other = spark.createDataFrame([(1, "x")], "a int, b string"), spark.createDataFrame([("x", 1)], "b string, a int")
     assert [tuple(r) for r in split.union_splits(one, other).select("a", "b").collect()] == [(1, "x"), (1, "x")]
