@@ -131,13 +131,23 @@ def field_error(name: str, expected: str, allowed: dict[str, Column]) -> Column:
     return err
 
 
-def validation_errors(allowed: dict[str, Column]) -> Column:
+def floor_above_count(floor: Column, count: Column, corrected: bool = False) -> Column:
+    """Whether a flat lies above its building, by ordinal codes.
+
+    By default the two codes are compared as they are. Floor codes start two
+    higher than floor-count codes, and 9 is the penthouse of any building;
+    ``corrected=True`` allows for both.
+    """
+    return (floor > count + 2) & (floor != 9) if corrected else floor > count
+
+
+def validation_errors(allowed: dict[str, Column], corrected: bool = False) -> Column:
     """Every reason a request fails, in rule order; an empty array when it is valid.
 
     Reads the columns of :func:`with_parsed_fields`. ``allowed`` maps each
     enumerated field to an array column of the labels it may take.
     Cross-field rules apply only when every field passed: first the floor
-    against the floor count, then the room total.
+    against the floor count (see :func:`floor_above_count`), then the room total.
     """
     field_errors = F.array_compact(F.array(*[field_error(n, k, allowed) for n, k in REQUEST_FIELDS]))
 
@@ -146,7 +156,7 @@ def validation_errors(allowed: dict[str, Column]) -> Column:
 
     floor, count = number("bulundugu_kat"), number("kat_sayisi")
     rooms = number("oda_sayisi") + number("salon_sayisi")
-    cross = F.when(floor > count, F.array(F.lit("floor_above_count"))) \
+    cross = F.when(floor_above_count(floor, count, corrected), F.array(F.lit("floor_above_count"))) \
         .when(rooms <= 0, F.array(F.lit("no_rooms"))).otherwise(F.array().cast("array<string>"))
     return (F.when(~is_object(F.col(VARIANT)), F.array(F.lit("malformed")))
             .when(F.size(field_errors) > 0, field_errors)

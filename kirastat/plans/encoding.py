@@ -64,16 +64,19 @@ def _heating_sql(c: str) -> str:
     return f"(CASE {whens} END)"
 
 
+ROOMS_SQL = _case("oda_sayisi", _ROOMS, "DOUBLE")
+LIVING_ROOMS_SQL = _case("oda_sayisi", _LIVING, "INT")
+HEATING_GROUP_SQL = _heating_sql("isinma")
+
 PARSE_ROOMS_SQL = f"""
-SELECT row_id, oda_sayisi, {_case("oda_sayisi", _ROOMS, "DOUBLE")} AS rooms,
-       {_case("oda_sayisi", _LIVING, "INT")} AS living_rooms, {_TOTAL_ROOMS_SQL} AS total_rooms
+SELECT row_id, oda_sayisi, {ROOMS_SQL} AS rooms, {LIVING_ROOMS_SQL} AS living_rooms, {_TOTAL_ROOMS_SQL} AS total_rooms
 FROM listings
 """
 
 ENCODE_AMENITIES_SQL = ("SELECT row_id, " + ", ".join(f"{_yes_no_sql(a)} AS {a}" for a in vocab.AMENITY_COLUMNS)
                         + " FROM listings")
 
-GROUP_HEATING_SQL = f"SELECT row_id, isinma, {_heating_sql('isinma')} AS heating_group FROM listings"
+GROUP_HEATING_SQL = f"SELECT row_id, isinma, {HEATING_GROUP_SQL} AS heating_group FROM listings"
 
 ENCODE_BUILDING_AGE_SQL = f"SELECT row_id, bina_yasi, {_AGE_SQL} AS age_code FROM listings"
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirastat.functions import vocab
-from kirastat.operators import evaluate, models, split
+from kirastat.operators import encode, evaluate, features, models, split
 from kirastat.plans import cleaning, encoding, splitting
 from kirastat.session import dataset_folder
 from kirastat.sources.tables import latest_table, path_exists, write_table
@@ -222,6 +222,21 @@ def production_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return load_or_build(spark, data_dir, "production", final_refit)
 
 
+def corrected_refit(spark: SparkSession, data_dir: str) -> None:
+    """Fit the tuned preset on all rows with floors and floor counts on one scale, and save it with that rule."""
+    encoded, vocabularies = encode.transform_listings(cleaning.clean_listings(spark, data_dir), corrected=True)
+    table = write_table(features.engineer(encoded, corrected=True).filter(F.col(vocab.LOG_TARGET).isNotNull()),
+                        dataset_folder(spark, data_dir, "engineered_corrected"))
+    names = models.feature_columns(table, vocab.LOG_TARGET, exclude=["row_id"])
+    save_model(spark, data_dir, "production_corrected",
+               models.fit_pipeline(table, vocab.LOG_TARGET, names, models.tuned(), vocabularies, corrected=True))
+
+
+def corrected_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model with corrected floors, fitted first if this dataset has none yet."""
+    return load_or_build(spark, data_dir, "production_corrected", corrected_refit)
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each modelling row as (row_id, label, features): every other column in table order."""
     engineered = encoding.engineer_features(spark, data_dir)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from kirastat.plans import cleaning, encoding, evaluation, reports, scoring, splitting
+from kirastat.plans import cleaning, encoding, evaluation, market, reports, scoring, splitting
+from kirastat.streaming import request_health
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -82,6 +83,10 @@ MORE_CASES = {
     "validation_by_channel": (scoring.validation_by_channel, scoring.VALIDATION_BY_CHANNEL_SQL),
     "request_features": (scoring.request_features, scoring.REQUEST_FEATURES_SQL),
     "decode_request_options": (scoring.decode_request_options, scoring.DECODE_REQUEST_OPTIONS_SQL),
+    "comparable_rents": (market.comparable_rents, market.COMPARABLE_RENTS_SQL),
+    "standardise_neighbourhoods": (market.standardise_neighbourhoods, market.STANDARDISE_NEIGHBOURHOODS_SQL),
+    "price_request_drift": (market.price_request_drift, market.PRICE_REQUEST_DRIFT_SQL),
+    "stream_request_health": (request_health.stream_request_health, request_health.STREAM_REQUEST_HEALTH_SQL),
     "split_balance": (splitting.split_balance, splitting.SPLIT_BALANCE_SQL),
 }
 

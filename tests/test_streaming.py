@@ -11,7 +11,7 @@ from kirastat.operators import models, score
 from kirastat.plans import encoding
 from kirastat.plans.cleaning import KEPT_LISTINGS_SQL
 from kirastat.sources.tables import read_table
-from kirastat.streaming import dedup, scoring_stream
+from kirastat.streaming import dedup, request_health, scoring_stream
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
@@ -86,3 +86,24 @@ def test_request_stream_equals_batch_scoring_across_restart(spark):
     assert_same_rows(got, want)
     rejected = scoring_stream.read_rejected(spark, output).collect()
     assert sorted(r["request_id"] for r in rejected) == sorted(r["request_id"] for r in want if not r["valid"])
+
+
+def test_late_requests_correct_their_hour_across_restart(spark):
+    path = data_dir("odd")
+    requests, options = read_table(spark, path, "price_requests"), read_table(spark, path, "form_options")
+    scratch = tempfile.mkdtemp(prefix="kirastat-stream-")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    # Cut by an order that has nothing to do with time, so every hour gets more rows later.
+    files = _write_chunks(requests.withColumn("cut", F.xxhash64("request_id", "body")), "cut", 4, os.path.join(scratch, "chunks"))
+    output, checkpoint = os.path.join(scratch, "totals"), os.path.join(scratch, "checkpoint")
+    _publish(files[:2], source, 0)
+    request_health.start_counting(spark, source, options, output, checkpoint, max_files_per_trigger=1).awaitTermination()
+    first = {(r.hour, r.channel): r.requests for r in request_health.read_health(spark, output).collect()}
+    _publish(files[2:], source, 2)
+    for _ in range(2):
+        request_health.start_counting(spark, source, options, output, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = request_health.read_health(spark, output).collect()
+    assert sum(r.requests for r in got) == requests.count()
+    assert any(first.get((r.hour, r.channel), r.requests) < r.requests for r in got)
+    assert_same_rows(got, duck(path).execute(request_health.STREAM_REQUEST_HEALTH_SQL).fetchall())
