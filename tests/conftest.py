@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["listings", "price_requests", "form_options", "fold_scores", "predictions"]
+TABLES = ["listings", "price_requests", "form_options", "fold_scores", "predictions", "pins", "places"]
 
 
 def data_root() -> str:
