@@ -15,7 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirastat.operators._util import broadcast_if_small
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SENT_SUFFIXES = 200_000
 ALPHABET = SMALL + "0123456789-._/?=&:#%"
 FEATURES = ["length", "host_length", "depth", "host_labels", "digits", "entropy", "parameters", "suffix_urls",
             "suffix_length"]
@@ -71,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id"
     own = own.withColumn("label", (verdict[F.col("rule")] == "block").cast("double") if rules else F.lit(None).cast("double"))
 
     suffixes = own.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_urls"))
-    described = own.join(suffixes, "suffix").select(
+    # Most URLs share a few suffixes, so they are not dealt by suffix while the counts are few enough to send round.
+    described = own.join(broadcast_if_small(suffixes, SENT_SUFFIXES), "suffix").select(
         "page_id", "host", "path", "rule", "label", "suffix_urls", F.length("suffix").alias("suffix_length"),
         F.xxhash64("text").alias("mixed"),
         F.length("text").alias("length"), F.length("host").alias("host_length"),
