@@ -3,133 +3,90 @@
 Rows arrive in row_id order. A row is kept when no earlier row had its
 listing id and no earlier row that was first for its own listing id had its
 URL: the same two sequential passes as the batch cleaning, but incremental.
-Each pass is a keyed stateful operator (``applyInPandasWithState``): the
-state store remembers which keys were already kept, so a micro-batch is
-checked against its own keys only, not against the whole history. Within a
-micro-batch the lowest row_id of a new key wins. The file sink and the
-checkpoint make restarts exactly-once.
+Each micro-batch is reduced to its first row per key, and rows whose key is
+in the tables written by earlier micro-batches are left out. Every micro-batch
+writes to folders named by its number with overwrite, so one that is replayed
+after a stop replaces its own earlier output.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kirastat.operators.quality import keep_first
 from kirastat.plans.cleaning import KEPT_LISTINGS_SQL
 from kirastat.session import dataset_folder
 from kirastat.sources.tables import LISTINGS_COLUMNS, LISTINGS_SCHEMA, stream_source
 
-STATE_SCHEMA = "kept_row_id long"
+BATCH = "batch"
+WRITTEN_SCHEMA = T.StructType([*LISTINGS_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
 
 # The rows the stream keeps are the rows the batch keep-first passes keep.
 STREAM_DEDUP_LISTINGS_SQL = f"SELECT * FROM ({KEPT_LISTINGS_SQL}) kept"
 
-# What the stateful passes carry: the two keys, the order and the whole row
-# packed as one JSON text. The state function is called once per key, and
-# turning one text column into pandas costs far less than 29 columns; the
-# row is unpacked in the JVM after the last pass.
-PACKED_SCHEMA = T.StructType([
-    T.StructField("ilan_no", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("row_id", T.LongType()),
-    T.StructField("payload", T.StringType()),
-])
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-def pack(df: DataFrame) -> DataFrame:
-    return df.select("ilan_no", "url", "row_id",
-                     F.to_json(F.struct(*[F.col(c) for c in LISTINGS_COLUMNS]), _JSON_OPTIONS).alias("payload"))
-
-
-def unpack(df: DataFrame) -> DataFrame:
-    row = F.from_json(F.col("payload"), LISTINGS_SCHEMA, _JSON_OPTIONS)
-    return df.select(row.alias("r")).select("r.*")
-
-
-def _keep_first(order_by: str):
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best, best_order = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            i = int(pdf[order_by].to_numpy().argmin())
-            order = pdf[order_by].iat[i]
-            if best is None or order < best_order:
-                best, best_order = pdf.iloc[i:i + 1], order
-        if best is not None:
-            state.update((int(best_order),))
-            yield best
-    return keep
-
-
-def keep_first_stream(stream: DataFrame, key: str, order_by: str = "row_id") -> DataFrame:
-    """Rows whose ``key`` was never kept before; among new keys, the lowest ``order_by``."""
-    return stream.groupBy(key).applyInPandasWithState(
-        _keep_first(order_by), outputStructType=stream.schema, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def _start_pass(spark: SparkSession, source: str, schema: T.StructType, key: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None, available_now: bool, first: bool) -> StreamingQuery:
-    reader = spark.readStream.schema(schema)
+
+def keep_new(rows: DataFrame, key: str, seen: DataFrame | None, order_by: str = "row_id") -> DataFrame:
+    """The first of ``rows`` for each ``key`` that ``seen`` doesn't hold; null is a key too."""
+    first = keep_first(rows, key, order_by)
+    if seen is None:
+        return first
+    # Only the keys of these rows are looked up, so a small batch is broadcast to the history.
+    own = rows.select(F.col(key).alias("__own"))
+    known = seen.select(F.col(key).alias("__seen")).join(own, F.col("__seen").eqNullSafe(F.col("__own")), "left_semi")
+    return first.join(known, F.col(key).eqNullSafe(F.col("__seen")), "left_anti")
+
+
+def _batch_merger(output: str, first: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def add(rows: DataFrame, key: str, table: str) -> DataFrame:
+            """Write the rows with new keys and return them."""
+            written = spark.read.schema(WRITTEN_SCHEMA)
+            seen = written.parquet(table).filter(F.col(BATCH) < batch_id) if batch_id else None
+            path = os.path.join(table, f"{BATCH}={batch_id}")
+            keep_new(rows, key, seen).write.mode("overwrite").parquet(path)
+            return spark.read.schema(LISTINGS_SCHEMA).parquet(path)
+
+        add(add(batch, "ilan_no", first), "url", output)
+    return merge
+
+
+def start_dedup(spark: SparkSession, source: str, output: str, work: str, max_files_per_trigger: int | None = None,
+                available_now: bool = True) -> StreamingQuery:
+    """Merge listing files arriving at ``source`` into the table of kept rows at ``output``.
+
+    The first row of every listing id is kept under ``work``, beside the checkpoint.
+    """
+    reader = spark.readStream.schema(LISTINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source)
-    kept = keep_first_stream(pack(rows) if first else rows, key)
-    if not first:
-        kept = unpack(kept)
-    writer = (kept.writeStream.format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    writer = (reader.parquet(source).writeStream.foreachBatch(_batch_merger(output, os.path.join(work, "first_per_id")))
+              .option("checkpointLocation", os.path.join(work, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def run_dedup(spark: SparkSession, source: str, output: str, work: str,
               max_files_per_trigger: int | None = None) -> None:
-    """Process every file now at ``source`` and stop; rerun to pick up new files.
-
-    Spark allows one such stateful operator per streaming query, so the two
-    passes are two chained queries: the first keeps the first row per listing
-    id into an exactly-once file sink under ``work``, the second streams that
-    sink and keeps the first row per URL into ``output``. Each pass has its
-    own checkpoint, so a stop at any point resumes without loss or repeats.
-    """
-    first = os.path.join(work, "first_per_id")
-    q1 = _start_pass(spark, source, LISTINGS_SCHEMA, "ilan_no", first, os.path.join(work, "checkpoint_id"),
-                     max_files_per_trigger, True, True)
-    q1.awaitTermination()
-    q2 = _start_pass(spark, first, PACKED_SCHEMA, "url", output, os.path.join(work, "checkpoint_url"), None,
-                     True, False)
-    q2.awaitTermination()
+    """Process every file now at ``source`` and stop; rerun to pick up new files."""
+    start_dedup(spark, source, output, work, max_files_per_trigger).awaitTermination()
 
 
 def start_continuous_dedup(spark: SparkSession, source: str, output: str, work: str,
                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Both passes as long-running queries (10-second triggers); the caller stops them."""
-    first = os.path.join(work, "first_per_id")
-    return [
-        _start_pass(spark, source, LISTINGS_SCHEMA, "ilan_no", first, os.path.join(work, "checkpoint_id"),
-                    max_files_per_trigger, False, True),
-        _start_pass(spark, first, PACKED_SCHEMA, "url", output, os.path.join(work, "checkpoint_url"), None,
-                    False, False),
-    ]
+    """The dedup as a long-running query (10-second triggers); the caller stops it."""
+    return [start_dedup(spark, source, output, work, max_files_per_trigger, available_now=False)]
 
 
 def read_kept(spark: SparkSession, output: str) -> DataFrame:
-    """The kept listings written so far (only committed files are read)."""
-    return spark.read.schema(LISTINGS_SCHEMA).parquet(output)
+    """The kept listings written so far."""
+    return spark.read.schema(WRITTEN_SCHEMA).parquet(output).select(*LISTINGS_COLUMNS)
 
 
 def stream_dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:

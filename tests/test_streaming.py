@@ -61,6 +61,15 @@ def test_stream_dedup_equals_batch_across_restart(spark):
     assert dedup.read_kept(spark, output).count() == len(want)
 
 
+def test_only_new_keys_are_kept_and_null_is_a_key(spark):
+    rows = spark.createDataFrame([(5, "a"), (4, "a"), (6, "b"), (8, None), (7, None), (9, "c")], "row_id long, url string")
+    seen = lambda *urls: spark.createDataFrame([(u,) for u in urls], "url string")
+    kept = lambda history: sorted(r.row_id for r in dedup.keep_new(rows, "url", history).collect())
+    assert kept(None) == [4, 6, 7, 9]
+    assert kept(seen("b", "x")) == [4, 7, 9]
+    assert kept(seen(None, "a", "a")) == [6, 9]
+
+
 def test_request_stream_equals_batch_scoring_across_restart(spark):
     path = data_dir("odd")
     engineered = encoding.engineer_features(spark, path)
