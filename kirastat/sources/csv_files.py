@@ -27,6 +27,9 @@ MISSING_TOKENS = [
 # Times keep their microseconds in both directions.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# About 100 MB of listings.
+FILE_ROWS = 250_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -71,10 +74,11 @@ def write_listings_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -
 
     Nulls become empty fields, text is written untrimmed, and times keep
     microseconds. With ``byte_order_mark`` each file starts with U+FEFF,
-    carried in front of the first header name.
+    carried in front of the first header name. No file gets more than
+    ``FILE_ROWS`` rows, since each is read by one task.
     """
     out = df
     if byte_order_mark:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "\ufeff" + first)
-    out.write.mode("overwrite").format("csv").options(**_CSV_OPTIONS).save(path)
+    out.write.mode("overwrite").format("csv").options(**_CSV_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).save(path)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from kirastat.sources import csv_files
 from kirastat.sources.csv_files import MISSING_TOKENS, null_tokens, read_listings_csv, write_listings_csv
 from kirastat.sources.tables import LISTINGS_COLUMNS, read_table
 from tests.conftest import data_dir
@@ -56,3 +57,12 @@ def test_round_trip_keeps_every_row(spark):
         write_listings_csv(back, again, byte_order_mark=bom)
         reread = read_listings_csv(spark, again)
         assert reread.exceptAll(back).count() == 0 and back.exceptAll(reread).count() == 0
+
+
+def test_a_large_table_becomes_many_files(spark, monkeypatch):
+    listings = read_table(spark, data_dir("sf0.001"), "listings").limit(100).coalesce(1).cache()
+    path = os.path.join(tempfile.mkdtemp(prefix="kirastat-csv-"), "many")
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 30)
+    write_listings_csv(listings, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert read_listings_csv(spark, path).count() == 100
