@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from kirastat.operators import quality, score, split
+from kirastat.operators import profile, quality, score, split
 
 SCHEMA = "row_id long, ilan_no long, url string, fiyat long"
 
@@ -131,3 +131,20 @@ def test_late_arrivals_cross_bucket_boundaries(spark):
         earlier = [u for r, u in rows if r < rid]
         want.add((rid, bool(earlier) and t < max(earlier)))
     assert got == want
+
+
+def _odd_rows(spark):
+    """Rows that differ only in where a value ends, in the sign of zero or in what is missing."""
+    rows = [(1, "a", "b", 0.0), (2, "a", "b", -0.0), (3, "ab", "", 0.0), (4, "", "ab", 0.0), (5, None, "ab", 0.0),
+            (6, "-", "ab", 0.0), (7, None, "ab", None), (8, None, "ab", None), (9, "1:a", "b", math.nan), (10, "1:a", "b", math.nan)]
+    return spark.createDataFrame(rows, "row_id long, a string, b string, x double")
+
+
+def _grouped_by_digest(df) -> bool:
+    return "hashpartitioning(digest" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_summary_groups_rows_by_digests_that_keep_values_apart(spark):
+    summary = profile.dataset_summary(_odd_rows(spark))
+    row = summary.first()
+    assert (row.rows, row.duplicate_rows, row.missing_cells) == (10, 3, 5) and _grouped_by_digest(summary)
