@@ -148,3 +148,8 @@ def test_the_summary_groups_rows_by_digests_that_keep_values_apart(spark):
     summary = profile.dataset_summary(_odd_rows(spark))
     row = summary.first()
     assert (row.rows, row.duplicate_rows, row.missing_cells) == (10, 3, 5) and _grouped_by_digest(summary)
+
+
+def test_duplicates_are_grouped_by_digests_that_keep_values_apart(spark):
+    counted = quality.duplicate_rows(_odd_rows(spark), ["a", "b", "x"])
+    assert tuple(counted.first()) == (10, 3, 30.0) and _grouped_by_digest(counted)
