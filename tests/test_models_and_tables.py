@@ -4,11 +4,12 @@ import json
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kirastat.functions import vocab
 from kirastat.operators import encode, models, score, split, target
-from kirastat.plans import cleaning, modelling, splitting
+from kirastat.plans import cleaning, modelling, reports, splitting
 from kirastat.session import dataset_folder
 from kirastat.sources.csv_files import read_listings_csv, write_listings_csv
 from kirastat.sources.tables import latest_table, read_table, write_table
@@ -130,3 +131,25 @@ def test_splits_are_joined_by_column_name(spark):
 def test_features_leave_out_the_label():
     assert vocab.LOG_TARGET not in models.feature_columns(type("T", (), {"columns": ["row_id", "a", vocab.LOG_TARGET]}),
                                                           vocab.LOG_TARGET)
+
+
+def test_wide_tables_are_written_by_short_methods(spark, scratch_dir, monkeypatch):
+    limits, save = [], DataFrameWriter.save
+    limit = lambda: int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, path: limits.append(limit()) or save(self, path))
+    before = limit()
+    write_table(spark.range(3), f"{scratch_dir}/wide")
+    assert limits == [8000] and limit() == before
+
+
+def test_the_model_report_groups_rents_by_indicator_once(spark):
+    report = reports.model_eda_report(spark, data_dir("sf0.001"))
+    assert "explode(" not in report._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.item, r.metric): r.value for r in report.collect() if r.section in ("by_indicator", "group_spread")}
+    assert int(found["mahalle", "groups"]) == sum(item.startswith("mahalle=") and metric == "rows" for item, metric in found)
+
+
+def test_rents_by_indicator_count_a_row_for_each_that_is_true(spark):
+    rows = spark.createDataFrame([(10, True, True), (20, True, None), (60, False, True), (90, None, False)], "y int, a boolean, b boolean")
+    found = target.target_by_indicator(rows, {"f": [("a", "A")], "g": [("b", "B")]}, "y").collect()
+    assert [tuple(r) for r in found] == [("f", "A", 15.0, 15.0, 2), ("g", "B", 35.0, 35.0, 2)]
